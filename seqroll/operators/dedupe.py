@@ -2,8 +2,8 @@
 
 Rows that share a sequence number are copies of one row.  An event whose
 uuid already appeared under a lower sequence number is a republished event
-and is ignored.  Both are resolved by one aggregation keyed on the uuid: the
-partial (map-side) `min_by` collapses copies before the shuffle, so even a
+and is ignored.  Both are resolved with hash aggregates keyed on the uuid,
+whose map-side partial step collapses repeats before the shuffle, so even a
 uuid repeated millions of times costs one row per task.
 """
 
@@ -21,26 +21,19 @@ BROADCAST_ROW_LIMIT = 200_000
 
 def first_occurrences(log: DataFrame, columns: Sequence[str], seq: str = "id", uid: str = "event_id",
                       keep: Column | None = None) -> DataFrame:
-    """One row per `uid`: the row with the smallest `seq`.
-
-    `columns` are carried along.  When `keep` is given, only rows where it
-    holds are returned, but every row still takes part in deciding which
-    occurrence is first (so an event first seen as another type stays out).
-    Payload columns of rows that cannot be kept are nulled before the
-    shuffle, so they add almost nothing to it.
+    """One row per `uid`: the row with the smallest `seq`, copies collapsed.
+
+    The first sequence number of every uuid comes from a hash aggregate
+    over the narrow (uid, seq) pairs of all rows, so an event first seen
+    as a row that `keep` rejects still hides its later republications.
+    Only rows where `keep` holds are then shuffled in full, semi-joined to
+    those first pairs, and collapsed with a hash distinct (copies are
+    identical rows); the distinct reuses the join's partitioning on uid.
     """
-    carried = [c for c in columns if c not in (seq, uid)]
-    if keep is None:
-        payload = [F.col(c) for c in carried]
-        flag = []
-    else:
-        payload = [F.when(keep, F.col(c)).alias(c) for c in carried]
-        flag = [keep.alias("_keep")]
-    row = F.struct(F.col(seq), *payload, *flag)
-    firsts = log.groupBy(uid).agg(F.min_by(row, F.col(seq)).alias("_r")).select(uid, "_r.*")
-    if keep is not None:
-        firsts = firsts.where(F.col("_keep")).drop("_keep")
-    return firsts.select(seq, uid, *carried)
+    firsts = log.groupBy(uid).agg(F.min(seq).alias(seq))
+    rows = log if keep is None else log.where(keep)
+    cols = list(dict.fromkeys([seq, uid, *columns]))
+    return rows.select(*cols).join(firsts, [uid, seq], "left_semi").distinct().select(*cols)
 
 
 def drop_seen_before(delta: DataFrame, earlier: DataFrame, uid: str = "event_id",

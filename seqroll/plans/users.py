@@ -37,10 +37,19 @@ def lifecycle_events(events: DataFrame) -> DataFrame:
     return E.lifecycle(events)
 
 
+def fold_inputs(typed: DataFrame) -> DataFrame:
+    """The narrow (id, kind, user_id) rows the fold reads, written once to the checkpoint folder.
+
+    The fold reads them twice (per-user aggregates, then the second
+    registrations of users with several); checkpointing parses the JSON
+    payloads once and cuts the lineage back to the log.
+    """
+    return E.valid(typed).select("id", "kind", "user_id").checkpoint(eager=True)
+
+
 def user_state(log: DataFrame) -> DataFrame:
     """STATE rows of a replay of the whole log from no rows."""
-    events = E.valid(lifecycle_events(E.unique_events(log, HANDLED)))
-    return L.fold(events)
+    return L.fold(fold_inputs(lifecycle_events(E.unique_events(log, HANDLED))))
 
 
 def user_status_projection(log: DataFrame) -> DataFrame:
@@ -78,8 +87,8 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None) ->
         uniq = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))))
     else:
         uniq = E.unique_events_in_range(log, lo, hi, range_rows=stats["n"])
-    typed = lifecycle_events(uniq)
-    events = E.valid(typed)
+    typed = lifecycle_events(uniq).checkpoint(eager=True)
+    events = fold_inputs(typed)
     if state.live_runs:
         named = events.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
         prior = store.read(state).join(named, "id", "left_semi")
@@ -153,7 +162,7 @@ def user_status_history(spark: SparkSession, folder: str) -> DataFrame:
 def user_status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """(user_id, conflict_id, registrations) for users whose replay hits a conflict."""
     log = read_table(spark, folder, "store_events")
-    events = E.valid(lifecycle_events(E.unique_events(log, HANDLED)))
+    events = fold_inputs(lifecycle_events(E.unique_events(log, HANDLED)))
     state = L.fold(events).where(F.col("conflict_id").isNotNull())
     regs = L.summarize(events).select(F.col("user_id").alias("id"), F.col("n_reg").alias("registrations"))
     return state.join(regs, "id").select(F.col("id").alias("user_id"), "conflict_id", "registrations")
