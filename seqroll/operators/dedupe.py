@@ -20,7 +20,7 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def first_occurrences(log: DataFrame, columns: Sequence[str], seq: str = "id", uid: str = "event_id",
-                      keep: Column | None = None) -> DataFrame:
+                      keep: Column | None = None, collapse_copies: bool = True) -> DataFrame:
     """One row per `uid`: the row with the smallest `seq`, copies collapsed.
 
     The first sequence number of every uuid comes from a hash aggregate
@@ -29,11 +29,17 @@ def first_occurrences(log: DataFrame, columns: Sequence[str], seq: str = "id", u
     Only rows where `keep` holds are then shuffled in full, semi-joined to
     those first pairs, and collapsed with a hash distinct (copies are
     identical rows); the distinct reuses the join's partitioning on uid.
+
+    With `collapse_copies=False` copies of the first row are kept, so a
+    caller can collapse them after projecting narrow columns (parsed
+    payload fields rather than the raw text), or not at all when copies
+    cannot change its result.
     """
     firsts = log.groupBy(uid).agg(F.min(seq).alias(seq))
     rows = log if keep is None else log.where(keep)
     cols = list(dict.fromkeys([seq, uid, *columns]))
-    return rows.select(*cols).join(firsts, [uid, seq], "left_semi").distinct().select(*cols)
+    survivors = rows.select(*cols).join(firsts, [uid, seq], "left_semi")
+    return (survivors.distinct() if collapse_copies else survivors).select(*cols)
 
 
 def drop_seen_before(delta: DataFrame, earlier: DataFrame, uid: str = "event_id",

@@ -147,13 +147,14 @@ def event_type_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_fields(log: DataFrame) -> DataFrame:
     """(id, event_type, json_ok, user_id, source, name) for each distinct id."""
-    rows = E.with_payload(log.select("id", "event_type", "data").dropDuplicates(["id"]))
+    rows = E.with_payload(log.select("id", "event_type", "data"))
     ok = F.col("json_ok")
+    # Copies of an id parse to the same fields; collapse them after parsing.
     return rows.select(
         "id", "event_type", "json_ok",
         F.when(ok, P.user_id_value(F.col("_p.user_id"))).alias("user_id"),
         F.when(ok, P.text_value(F.col("_p.source"))).alias("source"),
-        F.when(ok, P.text_value(F.col("_p.name"))).alias("name"))
+        F.when(ok, P.text_value(F.col("_p.name"))).alias("name")).distinct()
 
 
 def extract_payload_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +169,7 @@ def dedupe_store_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_violations(log: DataFrame) -> DataFrame:
     """(id, rule) for every broken envelope or payload rule, copies of an id once."""
-    rows = E.with_payload(log.dropDuplicates(["id"]))
+    rows = E.with_payload(log)
     uid, src = F.col("_p.user_id"), F.col("_p.source")
     ok = F.col("json_ok")
     reg = F.col("event_type") == E.REGISTERED
@@ -184,7 +185,8 @@ def store_violations(log: DataFrame) -> DataFrame:
         (ok & unreg & (P.user_id_state(uid) == "bad"), "bad_user_id"),
     ]
     found = F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in rules]))
-    return rows.select("id", F.explode(found).alias("rule"))
+    # Copies of an id break the same rules; the distinct keeps one row each.
+    return rows.select("id", F.explode(found).alias("rule")).distinct()
 
 
 def validate_store_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,20 +26,23 @@ ENVELOPE = ["id", "event_id", "event_type", "data", "created_at"]
 
 
 def unique_events(log: DataFrame, types: Sequence[str] | None = None,
-                  columns: Sequence[str] = ENVELOPE) -> DataFrame:
-    """One row per event: copies collapsed, republished uuids dropped, optionally only `types`.
+                  columns: Sequence[str] = ENVELOPE, collapse_copies: bool = True) -> DataFrame:
+    """One row per event: republished uuids dropped, optionally only `types`.
 
-    Types match exactly (case and blanks count).
+    Types match exactly (case and blanks count).  Copies of an id are
+    collapsed unless `collapse_copies` is False, in which case the caller
+    collapses them on narrower columns (see `registrations`, `lifecycle`).
     """
     keep = None if types is None else F.col("event_type").isin(*types)
-    return first_occurrences(log, columns, seq="id", uid="event_id", keep=keep)
+    return first_occurrences(log, columns, seq="id", uid="event_id", keep=keep, collapse_copies=collapse_copies)
 
 
 def unique_events_in_range(log: DataFrame, lo: int, hi: int, types: Sequence[str] | None = None,
-                           columns: Sequence[str] = ENVELOPE, range_rows: int | None = None) -> DataFrame:
+                           columns: Sequence[str] = ENVELOPE, range_rows: int | None = None,
+                           collapse_copies: bool = True) -> DataFrame:
     """Like unique_events, for ids lo..hi, also dropping uuids stored below `lo`."""
     ids = F.col("id")
-    in_range = unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), types, columns)
+    in_range = unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), types, columns, collapse_copies)
     return drop_seen_before(in_range, log.where(ids < F.lit(lo)), "event_id", range_rows)
 
 
@@ -58,7 +61,8 @@ def registrations(events: DataFrame) -> DataFrame:
 
     `reasons` lists why a row is invalid ('bad_json', 'bad_user_id',
     'no_source'); it is empty for a valid row.  A missing or JSON-null
-    user_id is valid and adds no user.
+    user_id is valid and adds no user.  Copies of an event may remain:
+    distinct user counts do not see them, and `quarantine_rows` drops them.
     """
     parsed = with_payload(events.where(F.col("event_type") == REGISTERED))
     uid = F.col("_p.user_id")
@@ -93,16 +97,17 @@ def lifecycle(events: DataFrame) -> DataFrame:
         (F.col("json_ok") & is_reg & (state != "ok"), "bad_user_id"),
         (F.col("json_ok") & ~is_reg & (state == "bad"), "bad_user_id"),
     )
+    # Copies would count twice in the fold; collapse them on these narrow columns.
     return parsed.select(
         "id", "event_type",
         F.when(is_reg, F.lit("R")).otherwise(F.lit("U")).alias("kind"),
         F.when(F.col("json_ok"), P.user_id_value(uid)).cast("bigint").alias("user_id"),
-        reasons.alias("reasons"))
+        reasons.alias("reasons")).distinct()
 
 
 def quarantine_rows(typed: DataFrame) -> DataFrame:
-    """(id, reason) for every invalid row of a typed event frame."""
-    return typed.select("id", F.explode("reasons").alias("reason"))
+    """(id, reason) for every invalid row of a typed event frame, copies once."""
+    return typed.select("id", F.explode("reasons").alias("reason")).distinct()
 
 
 def valid(typed: DataFrame) -> DataFrame:

@@ -70,9 +70,11 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
     lo = stats["lo"] if state.cursor is None else state.cursor + 1
     hi = stats["hi"]
     if state.cursor is None:
-        events = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), [E.REGISTERED])
+        events = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), [E.REGISTERED],
+                                 collapse_copies=False)
     else:
-        events = E.unique_events_in_range(log, lo, hi, [E.REGISTERED], range_rows=stats["n"])
+        events = E.unique_events_in_range(log, lo, hi, [E.REGISTERED], range_rows=stats["n"],
+                                          collapse_copies=False)
     regs = E.registrations(events)
     counts = registration_counts(regs)
     if state.live_runs:
@@ -94,9 +96,14 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
     return run
 
 
+def registration_rows(log: DataFrame) -> DataFrame:
+    """Typed registrations of a whole log (republished events dropped, copies left in)."""
+    return E.registrations(E.unique_events(log, [E.REGISTERED], collapse_copies=False))
+
+
 def registration_model(log: DataFrame) -> DataFrame:
     """The model a single run over all of `log` builds (not stored)."""
-    return registration_counts(E.registrations(E.unique_events(log, [E.REGISTERED]))).select(
+    return registration_counts(registration_rows(log)).select(
         "minute", "source", F.col("total").cast("int").alias("total"))
 
 
@@ -106,7 +113,7 @@ def registrations_in_runs(log: DataFrame, width: int = 250) -> DataFrame:
     Every run's distinct counts come out of one aggregation keyed by the
     run number as well, so no run loop is needed.
     """
-    regs = E.registrations(E.unique_events(log, [E.REGISTERED])).withColumn(
+    regs = registration_rows(log).withColumn(
         "_run", F.floor(F.col("id") / F.lit(width)))
     per_run = registration_counts(regs, ["_run"])
     return per_run.groupBy(*KEYS).agg(F.sum("total").cast("int").alias("total"))
@@ -184,7 +191,7 @@ def approx_registrations(spark: SparkSession, folder: str, rsd: float = 0.02) ->
     Same keys and validity rules as the exact model; each group keeps a
     fixed-size sketch instead of its user ids.
     """
-    regs = E.valid(E.registrations(E.unique_events(read_table(spark, folder, "store_events"), [E.REGISTERED])))
+    regs = E.valid(registration_rows(read_table(spark, folder, "store_events")))
     return regs.groupBy(*KEYS).agg(F.approx_count_distinct("user_id", rsd).cast("int").alias("total"))
 
 
@@ -215,8 +222,8 @@ def source_variants(spark: SparkSession, folder: str) -> DataFrame:
     Registrations are counted per raw text first, so the Python
     normalization runs once per distinct source, not once per event.
     """
-    regs = E.valid(E.registrations(E.unique_events(read_table(spark, folder, "store_events"), [E.REGISTERED])))
-    per_source = regs.groupBy("source").agg(F.count(F.lit(1)).alias("registrations"))
+    regs = E.valid(registration_rows(read_table(spark, folder, "store_events")))
+    per_source = regs.groupBy("source").agg(F.count_distinct("id").alias("registrations"))
     normalized = per_source.withColumn("normalized", _normalize_source("source"))
     shared = (normalized.groupBy("normalized").agg(F.count(F.lit(1)).alias("_spellings"))
               .where(F.col("_spellings") > 1))
@@ -225,7 +232,7 @@ def source_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_sources(log: DataFrame) -> DataFrame:
     """(user_id, source): the source of each user's first valid registration."""
-    regs = E.valid(E.registrations(E.unique_events(log, [E.REGISTERED]))).where(F.col("user_id").isNotNull())
+    regs = E.valid(registration_rows(log)).where(F.col("user_id").isNotNull())
     return regs.groupBy(F.col("user_id").cast("bigint").alias("user_id")).agg(
         F.min_by("source", "id").alias("source"))
 

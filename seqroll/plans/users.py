@@ -49,7 +49,7 @@ def fold_inputs(typed: DataFrame) -> DataFrame:
 
 def user_state(log: DataFrame) -> DataFrame:
     """STATE rows of a replay of the whole log from no rows."""
-    return L.fold(fold_inputs(lifecycle_events(E.unique_events(log, HANDLED))))
+    return L.fold(fold_inputs(lifecycle_events(E.unique_events(log, HANDLED, collapse_copies=False))))
 
 
 def user_status_projection(log: DataFrame) -> DataFrame:
@@ -84,9 +84,9 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None) ->
     lo = stats["lo"] if state.cursor is None else state.cursor + 1
     hi = stats["hi"]
     if state.cursor is None:
-        uniq = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))))
+        uniq = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), HANDLED, collapse_copies=False)
     else:
-        uniq = E.unique_events_in_range(log, lo, hi, range_rows=stats["n"])
+        uniq = E.unique_events_in_range(log, lo, hi, HANDLED, range_rows=stats["n"], collapse_copies=False)
     typed = lifecycle_events(uniq).checkpoint(eager=True)
     events = fold_inputs(typed)
     if state.live_runs:
@@ -142,7 +142,7 @@ def user_status_asof(spark: SparkSession, folder: str, upto: int | None = None)
 
 def status_history(log: DataFrame) -> DataFrame:
     """(user_id, id, step, event_type, status_after) for each valid lifecycle event with a user."""
-    events = (E.valid(lifecycle_events(E.unique_events(log, HANDLED)))
+    events = (E.valid(lifecycle_events(E.unique_events(log, HANDLED, collapse_copies=False)))
               .where(F.col("user_id").isNotNull()))
     is_r = F.col("kind") == "R"
     scanned = prefix_scan(events, "id", [
@@ -162,7 +162,7 @@ def user_status_history(spark: SparkSession, folder: str) -> DataFrame:
 def user_status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """(user_id, conflict_id, registrations) for users whose replay hits a conflict."""
     log = read_table(spark, folder, "store_events")
-    events = fold_inputs(lifecycle_events(E.unique_events(log, HANDLED)))
+    events = fold_inputs(lifecycle_events(E.unique_events(log, HANDLED, collapse_copies=False)))
     state = L.fold(events).where(F.col("conflict_id").isNotNull())
     regs = L.summarize(events).select(F.col("user_id").alias("id"), F.col("n_reg").alias("registrations"))
     return state.join(regs, "id").select(F.col("id").alias("user_id"), "conflict_id", "registrations")
@@ -184,7 +184,9 @@ def unhandled_event_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def profiles(log: DataFrame) -> DataFrame:
     """(user_id, name, email, last_id) folded from registration, rename and email events."""
-    events = E.with_payload(E.unique_events(log, [E.REGISTERED, E.RENAMED, E.EMAIL_CHANGED]))
+    # Copies carry the same id and fields, so they cannot change a last value.
+    events = E.with_payload(E.unique_events(log, [E.REGISTERED, E.RENAMED, E.EMAIL_CHANGED],
+                                            collapse_copies=False))
     typed = events.select(
         "id", "event_type", P.user_id_value(F.col("_p.user_id")).cast("bigint").alias("user_id"),
         P.text_value(F.col("_p.name")).alias("name"), P.text_value(F.col("_p.email")).alias("email"),
@@ -203,10 +205,11 @@ def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_sequences(log: DataFrame) -> DataFrame:
     """(user_id, event_types, ids): each user's events in increasing id order."""
-    events = E.with_payload(E.unique_events(log))
-    typed = events.select("id", "event_type",
-                          P.user_id_value(F.col("_p.user_id")).cast("bigint").alias("user_id"),
-                          "json_ok").where(F.col("json_ok") & F.col("user_id").isNotNull())
+    events = E.with_payload(E.unique_events(log, collapse_copies=False))
+    typed = (events.select("id", "event_type",
+                           P.user_id_value(F.col("_p.user_id")).cast("bigint").alias("user_id"),
+                           "json_ok").where(F.col("json_ok") & F.col("user_id").isNotNull())
+             .distinct())
     seq = F.array_sort(F.collect_list(F.struct("id", "event_type")))
     return (typed.groupBy("user_id").agg(seq.alias("_s"))
             .select("user_id", F.col("_s.event_type").alias("event_types"), F.col("_s.id").alias("ids")))

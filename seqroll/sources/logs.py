@@ -148,7 +148,8 @@ def publish(log: SegmentLog, payloads: DataFrame, order: list[str], now: _dt.dat
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("valid_at"))
     top = log.max_seq() or 0
-    numbered = number_rows(envelope, [F.col(c) for c in order], "_pos").withColumn(log.seq, (F.lit(top) + F.col("_pos")).cast("long"))
+    numbered = (number_rows(envelope, [F.col(c) for c in order], "_pos")
+                .withColumn(log.seq, (F.lit(top) + F.col("_pos")).cast("long")))
     n = log.next_segment()
     written = log.stage(n, numbered)
     count = written.count()
