@@ -45,3 +45,16 @@ def seconds_between(later, earlier) -> Column:
     """Whole seconds from `earlier` to `later`, rounded down."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))
     return F.floor(diff / F.lit(MICROS_PER_SECOND)).cast("bigint")
+
+
+def ntz_epoch_micros(ts) -> Column:
+    """Epoch microseconds of a wall time read as UTC (no session time zone involved)."""
+    c = _col(ts)
+    days = F.unix_date(F.to_date(c)).cast("bigint")
+    seconds = days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * MICROS_PER_SECOND + (F.second(c) * MICROS_PER_SECOND).cast("bigint") + _sub_second_micros(c)
+
+
+def _sub_second_micros(c: Column) -> Column:
+    # date_format gives the fraction digits without touching the time zone for a wall time.
+    return F.date_format(c, "SSSSSS").cast("bigint")
