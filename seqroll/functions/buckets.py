@@ -58,3 +58,13 @@ def ntz_epoch_micros(ts) -> Column:
 def _sub_second_micros(c: Column) -> Column:
     # date_format gives the fraction digits without touching the time zone for a wall time.
     return F.date_format(c, "SSSSSS").cast("bigint")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal built from a naive datetime's fields (no time zone involved).
+
+    It folds to a constant, so a comparison with it still reaches the Parquet scan.
+    """
+    seconds = value.second + value.microsecond / 1_000_000
+    return F.make_timestamp_ntz(F.lit(value.year), F.lit(value.month), F.lit(value.day), F.lit(value.hour),
+                                F.lit(value.minute), F.lit(seconds).cast("decimal(8,6)"))

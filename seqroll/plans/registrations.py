@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from seqroll.functions.buckets import ntz_literal
 from seqroll.functions.payload import INT32_MAX
 from seqroll.operators.checks import ConstraintViolation
 from seqroll.operators.merge import additive_merge
@@ -30,6 +31,7 @@ from seqroll.sources.tables import read_table
 
 PIPELINE = "registrations"
 KEYS = ["minute", "source"]
+COMPACT_AFTER_RUNS = 32
 QUARANTINE = T.StructType([T.StructField("id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
@@ -64,7 +66,8 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
     pending = log if state.cursor is None else log.where(ids > F.lit(state.cursor))
     if upto is not None:
         pending = pending.where(ids <= F.lit(upto))
-    stats = pending.agg(F.min(ids).alias("lo"), F.max(ids).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    stats = pending.agg(F.min(ids).alias("lo"), F.max(ids).alias("hi"), F.count(F.lit(1)).alias("n"),
+                        F.min("created_at").alias("t0"), F.max("created_at").alias("t1")).first()
     if stats["hi"] is None:
         return None
     lo = stats["lo"] if state.cursor is None else state.cursor + 1
@@ -78,7 +81,9 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
     regs = E.registrations(events)
     counts = registration_counts(regs)
     if state.live_runs:
-        stored = store.read(state)
+        # Only minutes the range touches can change; the bounds reach the Parquet scan.
+        stored = store.read(state).where(F.col("minute").between(
+            ntz_literal(stats["t0"].replace(second=0, microsecond=0)), ntz_literal(stats["t1"])))
         changed = additive_merge(stored, counts, KEYS, "total", as_type="bigint")
         kind = "delta"
     else:
@@ -93,6 +98,7 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
         raise
     store.stage_side("quarantine", run, E.quarantine_rows(regs))
     store.commit(run, lo, hi, kind=kind)
+    store.compact(COMPACT_AFTER_RUNS)
     return run
 
 

@@ -22,6 +22,7 @@ from seqroll.sources.store import RunStore
 from seqroll.sources.tables import read_table
 
 PIPELINE = "user_status"
+COMPACT_AFTER_RUNS = 32
 HANDLED = (E.REGISTERED, E.UNREGISTERED)
 CONFLICTS = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -106,6 +107,7 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None) ->
                      .select(F.col("id").alias("user_id"), "conflict_id"))
     store.stage_side("unhandled", run, unhandled_types(log.where(ids.between(F.lit(lo), F.lit(hi)))))
     store.commit(run, lo, hi, kind=kind)
+    store.compact(COMPACT_AFTER_RUNS)
     return run
 
 

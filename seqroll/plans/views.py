@@ -27,6 +27,7 @@ from seqroll.sources.tables import read_table
 
 PIPELINE = "view_counts"
 KEYS = ["day", "user_id"]
+COMPACT_AFTER_RUNS = 32    # a model is read from at most this many runs
 QUARANTINE = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("rule", T.StringType()),
@@ -114,6 +115,7 @@ def run_view_counts(store: RunStore, log: DataFrame, upto: int | None = None,
     store.stage(run, changed.repartition(*KEYS) if kind == "delta" else changed)
     store.stage_side("quarantine", run, quarantine)
     store.commit(run, lo, hi, kind=kind)
+    store.compact(COMPACT_AFTER_RUNS)
     return RunResult(run, lo, hi)
 
 

@@ -234,3 +234,17 @@ def test_null_positions_never_collide(spark):
                                    (4, "s", 0, "d", t), (5, "s", 1, "a", t)], STREAM_LINKS)
     got = sorted(tuple(r) for r in A.link_violations(links).collect())
     assert got == [("s", "event", "a", 2, 1), ("s", "position", "0", 2, 3)]
+
+
+def test_compaction_keeps_model_and_cursor(spark, tmp_path):
+    log = views(spark, [(i, JAN1 if i % 2 else JAN2, i % 3, 0.1) for i in range(1, 13)])
+    st = V.view_store(spark, str(tmp_path))
+    for cut in (3, 6, 9):
+        V.run_view_counts(st, log, upto=cut)
+    before, cursor = model(st), st.cursor()
+    assert len(st.state().live_runs) == 3
+    st.compact()
+    assert st.state().live_runs == [st.state().next_run - 1]
+    assert model(st) == before and st.cursor() == cursor
+    V.run_view_counts(st, log)
+    assert model(st) == sorted(tuple(r) for r in V.count_views(log).collect())
