@@ -144,8 +144,11 @@ def user_status_asof(spark: SparkSession, folder: str, upto: int | None = None)
 
 def status_history(log: DataFrame) -> DataFrame:
     """(user_id, id, step, event_type, status_after) for each valid lifecycle event with a user."""
+    # The scan reads its input twice (per-row windows, per-bucket totals) and
+    # once more to size its buckets: parse the payloads once, keep narrow rows.
     events = (E.valid(lifecycle_events(E.unique_events(log, HANDLED, collapse_copies=False)))
-              .where(F.col("user_id").isNotNull()))
+              .where(F.col("user_id").isNotNull())
+              .select("id", "event_type", "kind", "user_id").checkpoint(eager=True))
     is_r = F.col("kind") == "R"
     scanned = prefix_scan(events, "id", [
         Scan("step", "count", F.lit(1), inclusive=True),
