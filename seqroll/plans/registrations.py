@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import PySparkException
@@ -48,7 +48,7 @@ def registration_store(spark: SparkSession, root: str) -> RunStore:
     return RunStore(spark, root, PIPELINE, REGISTRATION_ROLLUP, KEYS)
 
 
-def _checked_total(total) -> "F.Column":
+def checked_total(total: Column) -> Column:
     return F.when(total > F.lit(INT32_MAX),
                   F.raise_error(F.lit("registrations total would exceed the 32-bit range"))
                   ).otherwise(total).cast("int")
@@ -88,7 +88,7 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
         kind = "delta"
     else:
         changed, kind = counts, "full"
-    changed = changed.withColumn("total", _checked_total(F.col("total")))
+    changed = changed.withColumn("total", checked_total(F.col("total")))
     run = state.next_run
     try:
         store.stage(run, changed)
