@@ -61,3 +61,13 @@ def assert_same_rows(actual, expected, label: str = "") -> None:
         raise AssertionError(
             f"{label}: {len(a)} rows vs {len(e)} expected; "
             f"unexpected {sorted(sa - se, key=repr)[:5]}; missing {sorted(se - sa, key=repr)[:5]}")
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan, as `explain` prints it."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
