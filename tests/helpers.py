@@ -1,4 +1,4 @@
-"""Shared test helpers: DuckDB reference queries and result comparison."""
+"""Shared test helpers: DuckDB oracle queries and result comparison."""
 
 from __future__ import annotations
 

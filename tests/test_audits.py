@@ -1,4 +1,4 @@
-"""Checks and housekeeping queries against DuckDB references."""
+"""Checks and housekeeping queries against DuckDB oracle queries."""
 
 import pytest
 
@@ -25,6 +25,6 @@ EXACT = [
 
 @pytest.mark.parametrize("query,sql", EXACT, ids=[q.__name__ for q, _ in EXACT])
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_matches_reference(spark, data_dir, query, sql, table_set):
+def test_matches_oracle(spark, data_dir, query, sql, table_set):
     folder = f"{data_dir}/{table_set}"
     assert_same_rows(query(spark, folder).collect(), duck(folder, sql_text(sql)), query.__name__)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from seqroll.operators import lifecycle as L
 from seqroll.plans import users as U
 from seqroll.plans import views as V
-from tests import reference as ref
+from tests import bruteforce as brute
 from tests.builders import reg, store, unreg, views
 
 
@@ -35,7 +35,7 @@ def test_projection_ignores_run_boundaries(spark, tmp_path_factory, seed, cuts):
     got = sorted(tuple(r) for r in L.public(st_.read()).collect())
     as_dicts = [{"id": r[0], "event_id": f"e{r[0]}", "event_type": r[1], "data": __import__("json").dumps(r[2]),
                  "created_at": None} for r in rows]
-    assert got == ref.projection(as_dicts)
+    assert got == brute.projection(as_dicts)
 
 
 def test_fold_matches_step_by_step_on_many_users(spark):
@@ -44,7 +44,7 @@ def test_fold_matches_step_by_step_on_many_users(spark):
     got = sorted(tuple(r) for r in U.user_status_projection(store(spark, rows)).collect())
     as_dicts = [{"id": r[0], "event_id": f"e{r[0]}", "event_type": r[1], "data": __import__("json").dumps(r[2]),
                  "created_at": None} for r in rows]
-    assert got == ref.projection(as_dicts)
+    assert got == brute.projection(as_dicts)
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))

@@ -1,4 +1,4 @@
-"""View-count rollup and the reports read from it, against DuckDB references."""
+"""View-count rollup and the reports read from it, against DuckDB oracle queries."""
 
 import pytest
 
@@ -20,7 +20,7 @@ EXACT = [
 
 @pytest.mark.parametrize("query,sql", EXACT)
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-def test_matches_reference(spark, data_dir, query, sql, table_set):
+def test_matches_oracle(spark, data_dir, query, sql, table_set):
     folder = f"{data_dir}/{table_set}"
     actual = getattr(V, query)(spark, folder).collect()
     assert_same_rows(actual, duck(folder, sql_text(sql)), query)
