@@ -27,7 +27,7 @@ from seqroll.plans.users import user_status_projection
 from seqroll.session import work_root
 from seqroll.sources.schemas import REGISTRATION_ROLLUP
 from seqroll.sources.store import RunStore
-from seqroll.sources.tables import read_table
+from seqroll.sources.tables import read_table, table_path
 
 PIPELINE = "registrations"
 KEYS = ["minute", "source"]
@@ -138,7 +138,7 @@ def registrations_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def registrations_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored model after its last committed run; returns the whole new model."""
     store = registration_store(spark, work_root(spark, PIPELINE))
-    store.import_history(read_table(spark, folder, "run_marks"), read_table(spark, folder, "registration_rollup"))
+    store.import_history(read_table(spark, folder, "run_marks"), table_path(folder, "registration_rollup"))
     run_registrations(store, read_table(spark, folder, "store_events"))
     return store.read()
 

@@ -19,7 +19,8 @@ from seqroll.operators.sequence import Scan, prefix_scan
 from seqroll.plans import events as E
 from seqroll.session import work_root
 from seqroll.sources.store import RunStore
-from seqroll.sources.tables import read_table
+from seqroll.sources.schemas import USER_STATES
+from seqroll.sources.tables import read_table, table_path
 
 PIPELINE = "user_status"
 COMPACT_AFTER_RUNS = 32
@@ -59,7 +60,8 @@ def user_status_projection(log: DataFrame) -> DataFrame:
 
 
 def user_store(spark: SparkSession, root: str) -> RunStore:
-    return RunStore(spark, root, PIPELINE, L.STATE, ["id"])
+    """The projection's store; an adopted table of (id, status) rows starts as the base state."""
+    return RunStore(spark, root, PIPELINE, L.STATE, ["id"], adopted_schema=USER_STATES, adopt=L.seeded)
 
 
 def unhandled_types(events: DataFrame) -> DataFrame:
@@ -124,8 +126,7 @@ def user_status_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def user_status_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored projection after its last committed run; returns the whole projection."""
     store = user_store(spark, work_root(spark, PIPELINE))
-    store.import_history(read_table(spark, folder, "run_marks"),
-                         L.seeded(read_table(spark, folder, "user_states")))
+    store.import_history(read_table(spark, folder, "run_marks"), table_path(folder, "user_states"))
     run_user_status(store, read_table(spark, folder, "store_events"))
     return L.public(store.read())
 

@@ -23,7 +23,7 @@ from seqroll.operators.sequence import Scan, prefix_scan
 from seqroll.session import work_root
 from seqroll.sources.schemas import VIEW_ROLLUP
 from seqroll.sources.store import RunStore
-from seqroll.sources.tables import read_table
+from seqroll.sources.tables import read_table, table_path
 
 PIPELINE = "view_counts"
 KEYS = ["day", "user_id"]
@@ -132,7 +132,7 @@ def view_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def view_counts_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored rollup after its last committed run; returns the whole new rollup."""
     store = view_store(spark, work_root(spark, PIPELINE))
-    store.import_history(read_table(spark, folder, "run_marks"), read_table(spark, folder, "view_rollup"))
+    store.import_history(read_table(spark, folder, "run_marks"), table_path(folder, "view_rollup"))
     run_view_counts(store, read_table(spark, folder, "view_events"))
     return store.read()
 

@@ -87,8 +87,9 @@ def test_views_stored_null_count_stays_null(spark, tmp_path):
     day = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     stored = spark.createDataFrame([(day, 5, None), (day, 6, 4)], VIEW_ROLLUP)
     marks = spark.createDataFrame([("view_counts", 1, 1, 10, dt.datetime(2025, 1, 1))], RUN_MARKS)
-    st = V.view_store(spark, str(tmp_path))
-    st.import_history(marks, stored)
+    stored.write.parquet(str(tmp_path / "stored"))
+    st = V.view_store(spark, str(tmp_path / "store"))
+    st.import_history(marks, str(tmp_path / "stored"))
     V.run_view_counts(st, views(spark, [(11, JAN1, 5, 0.1), (12, JAN1, 5, 0.1), (13, JAN1, 6, 0.1)]))
     assert {r[1]: r[2] for r in model(st)} == {5: None, 6: 5}
 
@@ -140,8 +141,9 @@ def test_registration_overflow_fails_without_change(spark, tmp_path):
     minute = dt.datetime(2025, 3, 1, 12, 0)
     stored = spark.createDataFrame([(minute, "linkedin", 2147483647)], REGISTRATION_ROLLUP)
     marks = spark.createDataFrame([("registrations", 1, 1, 10, dt.datetime(2025, 3, 1))], RUN_MARKS)
-    st = R.registration_store(spark, str(tmp_path))
-    st.import_history(marks, stored)
+    stored.write.parquet(str(tmp_path / "stored"))
+    st = R.registration_store(spark, str(tmp_path / "store"))
+    st.import_history(marks, str(tmp_path / "stored"))
     with pytest.raises(ConstraintViolation):
         R.run_registrations(st, store(spark, [reg(11, 99)]))
     assert st.cursor() == 10
