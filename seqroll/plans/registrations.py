@@ -78,25 +78,29 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
     else:
         events = E.unique_events_in_range(log, lo, hi, [E.REGISTERED], range_rows=stats["n"],
                                           collapse_copies=False)
-    regs = E.registrations(events)
-    counts = registration_counts(regs)
-    if state.live_runs:
-        # Only minutes the range touches can change; the bounds reach the Parquet scan.
-        stored = store.read(state).where(F.col("minute").between(
-            ntz_literal(stats["t0"].replace(second=0, microsecond=0)), ntz_literal(stats["t1"])))
-        changed = additive_merge(stored, counts, KEYS, "total", as_type="bigint")
-        kind = "delta"
-    else:
-        changed, kind = counts, "full"
-    changed = changed.withColumn("total", checked_total(F.col("total")))
-    run = state.next_run
+    # Typed rows feed the counts and the quarantine; parse the payloads once.
+    regs = E.registrations(events).persist()
     try:
-        store.stage(run, changed)
-    except (Py4JJavaError, PySparkException) as err:
-        if "32-bit range" in str(err):
-            raise ConstraintViolation(f"registrations run {lo}..{hi}: a total would overflow") from err
-        raise
-    store.stage_side("quarantine", run, E.quarantine_rows(regs))
+        counts = registration_counts(regs)
+        if state.live_runs:
+            # Only minutes the range touches can change; the bounds reach the Parquet scan.
+            stored = store.read(state).where(F.col("minute").between(
+                ntz_literal(stats["t0"].replace(second=0, microsecond=0)), ntz_literal(stats["t1"])))
+            changed = additive_merge(stored, counts, KEYS, "total", as_type="bigint")
+            kind = "delta"
+        else:
+            changed, kind = counts, "full"
+        changed = changed.withColumn("total", checked_total(F.col("total")))
+        run = state.next_run
+        try:
+            store.stage(run, changed)
+        except (Py4JJavaError, PySparkException) as err:
+            if "32-bit range" in str(err):
+                raise ConstraintViolation(f"registrations run {lo}..{hi}: a total would overflow") from err
+            raise
+        store.stage_side("quarantine", run, E.quarantine_rows(regs))
+    finally:
+        regs.unpersist()
     store.commit(run, lo, hi, kind=kind)
     store.compact(COMPACT_AFTER_RUNS)
     return run

@@ -90,24 +90,29 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None) ->
         uniq = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), HANDLED, collapse_copies=False)
     else:
         uniq = E.unique_events_in_range(log, lo, hi, HANDLED, range_rows=stats["n"], collapse_copies=False)
-    typed = lifecycle_events(uniq).checkpoint(eager=True)
-    events = fold_inputs(typed)
-    if state.live_runs:
-        named = events.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
-        prior = store.read(state).join(named, "id", "left_semi")
-        changed = L.fold(events, prior)
-        kind = "delta"
-    else:
-        changed, kind = L.fold(events), "full"
-    changed = changed.where(F.col("status").isNotNull() | F.col("conflict_id").isNotNull()
-                            | F.col("base_status").isNotNull())
-    run = state.next_run
-    store.stage(run, changed)
-    staged = store.read_staged(run)
-    store.stage_side("quarantine", run, E.quarantine_rows(typed))
-    store.stage_side("conflicts", run, staged.where(F.col("conflict_id").between(F.lit(lo), F.lit(hi)))
-                     .select(F.col("id").alias("user_id"), "conflict_id"))
-    store.stage_side("unhandled", run, unhandled_types(log.where(ids.between(F.lit(lo), F.lit(hi)))))
+    # Typed rows feed the fold, the quarantine and the conflict report: parse once.
+    typed = lifecycle_events(uniq).persist()
+    events = E.valid(typed).select("id", "kind", "user_id").persist()
+    try:
+        if state.live_runs:
+            named = events.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
+            prior = store.read(state).join(named, "id", "left_semi")
+            changed = L.fold(events, prior)
+            kind = "delta"
+        else:
+            changed, kind = L.fold(events), "full"
+        changed = changed.where(F.col("status").isNotNull() | F.col("conflict_id").isNotNull()
+                                | F.col("base_status").isNotNull())
+        run = state.next_run
+        store.stage(run, changed)
+        staged = store.read_staged(run)
+        store.stage_side("quarantine", run, E.quarantine_rows(typed))
+        store.stage_side("conflicts", run, staged.where(F.col("conflict_id").between(F.lit(lo), F.lit(hi)))
+                         .select(F.col("id").alias("user_id"), "conflict_id"))
+        store.stage_side("unhandled", run, unhandled_types(log.where(ids.between(F.lit(lo), F.lit(hi)))))
+    finally:
+        events.unpersist()
+        typed.unpersist()
     store.commit(run, lo, hi, kind=kind)
     store.compact(COMPACT_AFTER_RUNS)
     return run

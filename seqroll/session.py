@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipelines rely on: UTC wall clock for display, ANSI casts that
 # raise instead of silently truncating, adaptive execution for skewed keys.
@@ -52,3 +52,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_root(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one pipeline's state."""
     return f"{checkpoint_root(spark)}/seqroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
+    """A small DataFrame of literal rows built in the JVM (no Python worker, no local data transfer).
+
+    With no rows it is an empty frame of `schema`.
+    """
+    from pyspark.sql import functions as F
+
+    def one(values):
+        return spark.range(1).select(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                       for v, f in zip(values, schema.fields)])
+
+    if not rows:
+        return one([None] * len(schema.fields)).where(F.lit(False))
+    frame = one(rows[0])
+    for values in rows[1:]:
+        frame = frame.unionByName(one(values))
+    return frame

@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from seqroll.operators.checks import ConstraintViolation
 from seqroll.operators.dedupe import BROADCAST_ROW_LIMIT
 from seqroll.operators.ranking import number_rows
+from seqroll.session import literal_rows
 
 SEGMENT_MARK = T.StructType([
     T.StructField("segment", T.LongType()),
@@ -83,7 +84,7 @@ class SegmentLog:
     def read(self) -> DataFrame:
         paths = self.files()
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def next_segment(self) -> int:
@@ -97,7 +98,7 @@ class SegmentLog:
 
     def commit(self, n: int, lo: int | None, hi: int | None, kind: str = "append") -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        mark = self.spark.createDataFrame([(n, lo, hi, kind, now)], SEGMENT_MARK)
+        mark = literal_rows(self.spark, [(n, lo, hi, kind, now)], SEGMENT_MARK)
         mark.coalesce(1).write.mode("errorifexists").json(f"{self.root}/marks/{n:012d}")
 
     def max_seq(self) -> int | None:
