@@ -250,3 +250,11 @@ def test_compaction_keeps_model_and_cursor(spark, tmp_path):
     assert model(st) == before and st.cursor() == cursor
     V.run_view_counts(st, log)
     assert model(st) == sorted(tuple(r) for r in V.count_views(log).collect())
+
+
+def test_side_outputs_restart_after_a_drop(spark, tmp_path):
+    st, _ = reg_model(spark, tmp_path, [(1, "UserRegistered", {"user_id": 1}, 0)])
+    assert [tuple(r) for r in st.read_side("quarantine", R.QUARANTINE).collect()] == [(1, "no_source")]
+    R.rebuild(st, store(spark, [reg(1, 7)]))
+    assert st.read_side("quarantine", R.QUARANTINE).collect() == []
+    assert [(s, t) for _, s, t in model(st)] == [("linkedin", 1)]
