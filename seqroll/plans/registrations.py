@@ -139,6 +139,13 @@ def registrations_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def registration_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, reason): registrations a backfill sets aside, from its committed quarantine."""
+    store = registration_store(spark, work_root(spark, PIPELINE))
+    run_registrations(store, read_table(spark, folder, "store_events"))
+    return store.read_side("quarantine", QUARANTINE)
+
+
 def registrations_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored model after its last committed run; returns the whole new model."""
     store = registration_store(spark, work_root(spark, PIPELINE))
