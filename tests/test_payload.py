@@ -3,7 +3,6 @@
 import json
 import random
 
-
 from seqroll.functions import payload as P
 from tests import bruteforce as brute
 
