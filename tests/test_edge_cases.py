@@ -258,3 +258,21 @@ def test_side_outputs_restart_after_a_drop(spark, tmp_path):
     R.rebuild(st, store(spark, [reg(1, 7)]))
     assert st.read_side("quarantine", R.QUARANTINE).collect() == []
     assert [(s, t) for _, s, t in model(st)] == [("linkedin", 1)]
+
+
+def test_epochs_bound_marker_reads_and_survive_a_lost_hint(spark, tmp_path):
+    import shutil
+    log = views(spark, [(i, JAN1, i % 4, 0.1) for i in range(1, 31)])
+    st = V.view_store(spark, str(tmp_path))
+    for cut in range(3, 31, 3):
+        V.run_view_counts(st, log, upto=cut)
+        st.compact(3)
+    expected = sorted(tuple(r) for r in V.count_views(log).collect())
+    fresh = V.view_store(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in fresh.read().collect()) == expected and fresh.cursor() == 30
+    assert len(fresh._mark_rows()) <= 4          # one epoch's markers, not all of them
+    shutil.rmtree(tmp_path / "head")              # a lost hint: readers probe forward from the start
+    probing = V.view_store(spark, str(tmp_path))
+    assert probing.cursor() == 30 and sorted(tuple(r) for r in probing.read().collect()) == expected
+    V.run_view_counts(probing, views(spark, [(31, JAN1, 1, 0.1)]).unionByName(log))
+    assert V.view_store(spark, str(tmp_path)).cursor() == 31
