@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -133,18 +133,20 @@ def append_sequenced(log: SegmentLog, batch: DataFrame, order: list) -> DataFram
     return written
 
 
-def publish(log: SegmentLog, payloads: DataFrame, order: list[str], now: _dt.datetime | None = None) -> DataFrame:
+def publish(log: SegmentLog, payloads: DataFrame, order: list[str], now: _dt.datetime | None = None,
+            event_ids: Column | None = None) -> DataFrame:
     """Wrap (event_type, data) payloads in the envelope and append them all or nothing.
 
     Each event gets the next id in the order of the `order` columns, a random version-4 uuid and one
     publication time shared by the batch.  The uuids are fixed by writing
     the staged segment once; if any of them is already stored (or repeats
-    within the batch) the segment is never committed.
+    within the batch) the segment is never committed.  `event_ids` replaces
+    the uuid generator, for events whose ids were assigned upstream.
     """
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     envelope = payloads.select(
         *[F.col(c) for c in order],
-        F.expr("uuid()").alias("event_id"),
+        (F.expr("uuid()") if event_ids is None else event_ids).alias("event_id"),
         F.col("event_type"), F.lit(None).cast("string").alias("metadata"), F.col("data"),
         F.lit(now).cast("timestamp_ntz").alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("valid_at"))

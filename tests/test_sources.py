@@ -47,3 +47,25 @@ def test_strict_insert_and_keyed_update(spark):
     assert [tuple(r) for r in updated.collect()] == [(2, "unregistered")]
     whole = overlay(stored, updated, ["id"])
     assert sorted(tuple(r) for r in whole.collect()) == [(1, "registered"), (2, "unregistered")]
+
+
+def test_publish_rejects_colliding_uuids_and_commits_nothing(spark, tmp_path):
+    import pytest
+
+    from seqroll.operators.checks import ConstraintViolation
+    from seqroll.sources.logs import SegmentLog, publish
+    from seqroll.sources.schemas import STORE_EVENTS
+    from tests.builders import reg, store
+
+    log = SegmentLog(spark, str(tmp_path), STORE_EVENTS, "id")
+    n = log.next_segment()
+    log.stage(n, store(spark, [reg(1, 1), reg(2, 2)]))
+    log.commit(n, 1, 2)
+    taken = log.read().where("id = 1").first()["event_id"]
+    payloads = spark.createDataFrame([(5, "UserUnregistered", '{"user_id": 5}')],
+                                     "user_id long, event_type string, data string")
+    with pytest.raises(ConstraintViolation):
+        publish(log, payloads, ["user_id"], event_ids=F.lit(taken))
+    assert log.read().count() == 2 and log.max_seq() == 2
+    written = publish(log, payloads, ["user_id"]).collect()
+    assert [r["id"] for r in written] == [3] and log.read().count() == 3
