@@ -69,3 +69,22 @@ def test_publish_rejects_colliding_uuids_and_commits_nothing(spark, tmp_path):
     assert log.read().count() == 2 and log.max_seq() == 2
     written = publish(log, payloads, ["user_id"]).collect()
     assert [r["id"] for r in written] == [3] and log.read().count() == 3
+
+
+def test_append_is_all_or_nothing(spark, tmp_path):
+    import pytest
+
+    from seqroll.sources.logs import SegmentLog, append_sequenced
+    from seqroll.sources.schemas import VIEW_EVENTS
+
+    log = SegmentLog(spark, str(tmp_path), VIEW_EVENTS, "event_id")
+    ok = bulk_views(spark, 100, AT)
+    append_sequenced(log, ok.withColumnRenamed("event_id", "k"), [F.col("k")])
+    # A batch whose 50th row fails while the segment is being written.
+    bad = ok.withColumn("user_id", F.when(F.col("event_id") == 50, F.raise_error(F.lit("bad row")))
+                        .otherwise(F.col("user_id"))).withColumnRenamed("event_id", "k")
+    with pytest.raises(Exception):
+        append_sequenced(log, bad, [F.col("k")])
+    assert log.read().count() == 100 and log.max_seq() == 100
+    written = append_sequenced(log, ok.withColumnRenamed("event_id", "k"), [F.col("k")])
+    assert written.agg(F.min("event_id"), F.max("event_id")).first() == (101, 200)
