@@ -46,3 +46,10 @@ def test_registration_scan_pushes_the_type_filter(spark, sf001):
 def test_top_k_keeps_k_rows_per_task(spark, sf001):
     plan = plan_text(V.approx_top_viewers(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_late_view_scan_windows_rows_per_bucket(spark, sf001):
+    plan = plan_text(V.late_views(read_table(spark, sf001, "view_events")))
+    windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[(.*?)\]\nArguments: (.*)", plan)
+    row_level = [args for inputs, args in windows if "event_id" in inputs]
+    assert row_level and all("windowspecdefinition(_b" in args for args in row_level)
