@@ -53,3 +53,10 @@ def test_late_view_scan_windows_rows_per_bucket(spark, sf001):
     windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[(.*?)\]\nArguments: (.*)", plan)
     row_level = [args for inputs, args in windows if "event_id" in inputs]
     assert row_level and all("windowspecdefinition(_b" in args for args in row_level)
+
+
+def test_status_trail_windows_rows_per_user_and_bucket(spark, sf001):
+    plan = plan_text(U.status_history(read_table(spark, sf001, "store_events")))
+    windows = re.findall(r"\(\d+\) Window\nInput \[\d+\]: \[(.*?)\]\nArguments: (.*)", plan)
+    row_level = [args for inputs, args in windows if "event_type" in inputs]
+    assert row_level and all(re.search(r"windowspecdefinition\(user_id#\d+L?, _b", args) for args in row_level)
