@@ -262,6 +262,12 @@ def frontier(log: DataFrame, holds: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(F.col("_st"), F.lit("unnoted"))).alias("blocking_state"))
 
 
+def safe_upto(log: DataFrame, holds: DataFrame) -> int | None:
+    """The frontier as a scalar, to pass as `upto` so a run never passes an id a writer still holds."""
+    row = frontier(log, holds).first()
+    return None if row is None else row["frontier"]
+
+
 def safe_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return frontier(read_table(spark, folder, "store_events"), read_table(spark, folder, "seq_holds"))
 

@@ -276,3 +276,16 @@ def test_epochs_bound_marker_reads_and_survive_a_lost_hint(spark, tmp_path):
     assert probing.cursor() == 30 and sorted(tuple(r) for r in probing.read().collect()) == expected
     V.run_view_counts(probing, views(spark, [(31, JAN1, 1, 0.1)]).unionByName(log))
     assert V.view_store(spark, str(tmp_path)).cursor() == 31
+
+
+def test_runs_stop_at_the_safe_frontier(spark, tmp_path):
+    noted = dt.datetime(2025, 3, 1)
+    visible = store(spark, [reg(1, 1), reg(2, 2), reg(4, 4)])
+    held = spark.createDataFrame([(3, "pending", noted)], SEQ_HOLDS)
+    st = R.registration_store(spark, str(tmp_path))
+    R.run_registrations(st, visible, upto=A.safe_upto(visible, held))
+    assert st.cursor() == 2
+    # The slow writer commits id 3; the next run picks it up with id 4.
+    everything = store(spark, [reg(1, 1), reg(2, 2), reg(3, 3), reg(4, 4)])
+    R.run_registrations(st, everything, upto=A.safe_upto(everything, held))
+    assert st.cursor() == 4 and sum(r[2] for r in model(st)) == 4
