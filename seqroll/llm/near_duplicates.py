@@ -5,9 +5,9 @@ shingles is 0.8 or more.  The join never compares all pairs:
 
 1. Documents with equal sets become one class.
 2. Each class is represented by a sample of its set, the 64 smallest shingle
-   hashes.  Linked sets share at least 24 of them (see `NEEDED`), so the usual
+   hashes.  Linked sets share at least 30 of them (see `NEEDED`), so the usual
    prefix rule holds for samples: with shingles ordered from rare to frequent,
-   linked samples share one of their first 41.  Unique shingles and passages
+   linked samples share one of their first 35.  Unique shingles and passages
    that many documents quote therefore bring no candidates.
 3. Classes with the same sample and size form a group; groups are matched.
 4. Candidates are verified on the shingles of their whole texts: first members
@@ -35,8 +35,9 @@ SHINGLE = 5
 PERCENT = 80
 SAMPLE = 64
 # Each of the 64 smallest hashes of a union lies in the intersection with a chance of 0.8
-# or more, and then in both samples.  Fewer than 24 do with a chance of 2 in 10^14.
-NEEDED = 24
+# or more, and then in both samples.  Fewer than 30 do with a chance of 1 in 10^9 for two
+# sets right at the threshold, and far less for sets above it.
+NEEDED = 30
 # Members compared with one copy of their pivot.
 MEMBERS_PER_PIVOT = 500
 
@@ -70,16 +71,18 @@ def _needed(size: str = "n_shingles") -> Column:
 
 
 def _prefixes(groups: DataFrame) -> DataFrame:
-    """(token, id, n_shingles): the shared tokens among the rarest ones of each group's sample."""
+    """(id, n_shingles, unshared, shared, rare) for each group that can have links.
+
+    shared: the members of its sample that others have too, from rare to frequent;
+    unshared: how many others do not have; rare: how many of `shared` are in the prefix.
+    """
     tokens = groups.select("id", "n_shingles", F.explode("sample").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    # At most 64 tokens for each id, sorted from rare to frequent; those not shared would come first.
-    ranked = (tokens.join(shared, "token").groupBy("id", "n_shingles")
-              .agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("shared")))
-    length = F.least(F.col("n_shingles"), F.lit(SAMPLE))
-    taken = F.size("shared") - _needed() + 1
-    return (ranked.where((taken > 0) & (length >= _needed()))
-            .select("id", "n_shingles", F.explode(F.slice("shared", F.lit(1), taken.cast("int"))["token"]).alias("token")))
+    counts = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
+    # At most 64 tokens for each id.  Those not shared come first in the order and use up the prefix.
+    ranked = (tokens.join(counts, "token").groupBy("id", "n_shingles")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "token")))["token"].alias("shared")))
+    return (ranked.withColumn("rare", (F.size("shared") - _needed() + 1).cast("int")).where("rare > 0")
+            .withColumn("unshared", F.least(F.col("n_shingles"), F.lit(SAMPLE)) - F.size("shared")))
 
 
 def _similar_size(a: str, b: str) -> Column:
@@ -138,7 +141,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat an id count as one document with links of either, and a row without an
     id gets no component.  Other columns are left out.
 
-    `docs` is read three times; store it first if it is costly to compute.
+    `docs` is read twice; store it first if it is costly to compute.
     """
     sketches = stored(_sketches(docs), "shingle-sketches")
     classes = stored(sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("whole")
@@ -149,9 +152,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(classes.join(groups.where("members > 1").withColumnRenamed("id", "lead"), ["n_shingles", "sample"])
                      .select("lead", "id"), "shingle-members")
     prefixes = stored(_prefixes(groups), "shingle-prefixes")
-
-    pivots = prefixes.groupBy("token").agg(F.min(F.struct("id", "n_shingles")).alias("pivot"))
-    near = (prefixes.join(pivots, "token").select(F.col("pivot.id").alias("a"), F.col("id").alias("b"),
+    # Only these texts are compared; most documents have no near-duplicate and are not read again.
+    docs = stored(docs.select("doc_id", "text").join(
+        prefixes.select("id").union(members.select("id")).distinct(), F.col("doc_id") == F.col("id"), "left_semi"), "near-texts")
+
+    postings = prefixes.select("id", "n_shingles", "unshared", F.explode(F.slice("shared", F.lit(1), F.col("rare"))).alias("token"))
+    # The group with the fewest shingles of its own is the likeliest centre of a cluster.
+    pivots = postings.groupBy("token").agg(F.min(F.struct("unshared", "id", "n_shingles")).alias("pivot"))
+    near = (postings.join(pivots, "token").select(F.col("pivot.id").alias("a"), F.col("id").alias("b"),
                                                  F.col("pivot.n_shingles").alias("_a"), F.col("n_shingles").alias("_b"))
             .where((F.col("a") != F.col("b")) & _similar_size("_a", "_b")))
     tried = stored(_plausible(near, groups).union(members.where("lead != id").select("lead", "id")), "pairs-tried")
@@ -176,15 +184,19 @@ def _between_clusters(prefixes: DataFrame, members: DataFrame, groups: DataFrame
               .select("id", "lead", F.coalesce("component", "id").alias("cluster")))
     # A group is a unit here only while all its members are in one cluster.
     spans = stored(placed.groupBy("lead").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")), "group-spans")
-    tokens = prefixes.join(spans, F.col("id") == F.col("lead")).select("token", "id", "n_shingles", "low", "high")
+    tokens = prefixes.join(spans, F.col("id") == F.col("lead")).select(
+        F.explode(F.slice("shared", F.lit(1), F.col("rare"))).alias("token"), "id", "n_shingles", "shared", "low", "high")
     apart = tokens.groupBy("token").agg(F.min("low").alias("_l"), F.max("high").alias("_h")).where("_l != _h")
     open_tokens = tokens.join(apart.select("token"), "token")
-    left = open_tokens.select("token", *[F.col(c).alias(f"{c}_a") for c in ("id", "n_shingles", "low", "high")])
-    right = open_tokens.select("token", *[F.col(c).alias(f"{c}_b") for c in ("id", "n_shingles", "low", "high")])
+    columns = ("id", "n_shingles", "shared", "low", "high")
+    left, right = (open_tokens.select("token", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
     differ = (F.col("low_a") != F.col("high_b")) | (F.col("low_b") != F.col("high_a"))
-    pairs = _plausible(left.join(right, "token").where(
-        (F.col("id_a") < F.col("id_b")) & differ & _similar_size("n_shingles_a", "n_shingles_b"))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), groups)
+    # A pair meets at each token that both have; it is taken at the rarest one only.
+    common = F.array_intersect("shared_a", "shared_b")
+    pairs = (left.join(right, "token").where(
+        (F.col("id_a") < F.col("id_b")) & differ & _similar_size("n_shingles_a", "n_shingles_b")
+        & (common[0] == F.col("token")) & (F.size(common) >= _needed("n_shingles_a")))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
     split_groups = spans.where("low != high").select(F.col("lead").alias("a"), F.col("lead").alias("b"))
     member = placed.select("lead", "id", "cluster")
     expanded = (pairs.union(split_groups)
