@@ -112,7 +112,8 @@ def train_quality_model(positive: DataFrame, unlabelled: DataFrame, fit_rows: in
         found = document_features(chosen).toPandas()["features"]
         if found.empty:
             raise ValueError("both positive and unlabelled texts are needed")
-        return np.stack(found.to_list())
+        # In random order, since the fit takes every other row.
+        return np.random.default_rng(0).permutation(np.stack(found.to_list()))
 
     good, mixed = measure(positive), measure(unlabelled)
     edges = np.quantile(np.concatenate([good, mixed]), np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
