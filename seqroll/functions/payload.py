@@ -74,7 +74,7 @@ def user_id_value(value) -> Column:
     vtype = value_type(value)
     as_number = F.when(vtype.isin(*_INTEGER_TYPES), F.variant_get(value, "$", "bigint").cast("decimal(38,0)"))
     text = F.when(vtype == "STRING", F.variant_get(value, "$", "string"))
-    as_digits = F.when(text.rlike("^[0-9]+$"), text.try_cast("decimal(38,0)"))
+    as_digits = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("decimal(38,0)"))
     number = F.coalesce(as_number, as_digits)
     return F.when(number.between(INT32_MIN, INT32_MAX), number.cast("int"))
 

@@ -50,5 +50,5 @@ def number_rows(df: DataFrame, order: Sequence[Column], position_col: str = "pos
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (x.join(F.broadcast(offsets), "_pid")
-            .withColumn(position_col, (F.col("_offset") + local + 1).cast("int"))
+            .withColumn(position_col, (F.col("_offset") + local + 1).cast("long"))
             .drop("_pid", "_mid", "_offset"))

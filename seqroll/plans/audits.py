@@ -330,12 +330,12 @@ def crashed_range(marks: DataFrame, pipeline: str) -> tuple[int, int] | None:
 
 
 def sequence_range_scan(spark: SparkSession, folder: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
-    """Store events with lo <= id <= hi (default: the crashed registrations attempt), copies kept."""
+    """Store events with lo <= id <= hi (each by default that of the crashed registrations attempt), copies kept."""
     if lo is None or hi is None:
         found = crashed_range(read_table(spark, folder, "run_marks"), "registrations")
         if found is None:
             return spark.createDataFrame([], STORE_EVENTS)
-        lo, hi = found
+        lo, hi = found[0] if lo is None else lo, found[1] if hi is None else hi
     return range_scan(read_table(spark, folder, "store_events"), lo, hi, "id")
 
 

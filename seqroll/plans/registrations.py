@@ -174,7 +174,7 @@ def registrations_report(spark: SparkSession, folder: str) -> DataFrame:
     """The model newest minute first, sources in byte order, numbered from 1."""
     model = registration_model(read_table(spark, folder, "store_events"))
     numbered = number_rows(model, [F.col("minute").desc(), F.col("source").asc()])
-    return numbered.select("position", "minute", "source", "total")
+    return numbered.select(F.col("position").cast("int").alias("position"), "minute", "source", "total")
 
 
 def reconcile_registrations(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +202,7 @@ def busiest_registration_minutes(spark: SparkSession, folder: str, k: int = 10)
     return top_k(per_minute, [F.col("total").desc(), F.col("minute").asc()], k).select("rank", "minute", "total")
 
 
-def approx_registrations(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_registrations(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Registrations per minute and source with HyperLogLog++ distinct counts.
 
     Same keys and validity rules as the exact model; each group keeps a

@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from seqroll.operators.checks import ConstraintViolation
 from seqroll.operators.dedupe import BROADCAST_ROW_LIMIT
+from seqroll.functions.buckets import ntz_literal
 from seqroll.operators.ranking import number_rows
 from seqroll.session import literal_rows
 
@@ -148,7 +149,7 @@ def publish(log: SegmentLog, payloads: DataFrame, order: list[str], now: _dt.dat
         *[F.col(c) for c in order],
         (F.expr("uuid()") if event_ids is None else event_ids).alias("event_id"),
         F.col("event_type"), F.lit(None).cast("string").alias("metadata"), F.col("data"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        ntz_literal(now).alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("valid_at"))
     top = log.max_seq() or 0
     numbered = (number_rows(envelope, [F.col(c) for c in order], "_pos")
