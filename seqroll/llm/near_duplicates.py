@@ -12,14 +12,19 @@ shingles is 0.8 or more.  The join never compares all pairs:
 3. Classes with the same sample and size form a group; groups are matched.
 4. Candidates are verified on the shingles of their whole texts: first members
    against the leader of their group and groups against one pivot for each
-   shingle, which joins up large clusters with few comparisons; then, expanded
-   to all members, the remaining pairs between different clusters.
+   shingle, which joins up large clusters with few comparisons.
+5. Where different clusters still meet at a shingle, the groups are expanded to
+   their members and these compared in blocks of bounded size, by a matrix
+   product.  A block returns only links that join two clusters, so thousands of
+   documents that nearly reach the threshold bring work but no rows.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +45,12 @@ SAMPLE = 64
 NEEDED = 30
 # Members compared with one copy of their pivot.
 MEMBERS_PER_PIVOT = 500
+# A block holds half of this many shingles of each of its two parts.  Each set counts as
+# SET_COST more, so that a block has at most some thousands of sets.
+BLOCK_SHINGLES = 1 << 20
+SET_COST = 256
+# Columns of the 0/1 matrix that a block multiplies at a time.
+COLUMNS = 4096
 
 
 def shingle_set(text: bytes) -> np.ndarray:
@@ -166,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = stored(_verified(tried, docs), "pairs-linked")
     clusters = stored(connected_components(links), "clusters")
 
-    links = links.union(_verified(_between_clusters(prefixes, members, groups, clusters, tried), docs))
+    links = links.union(_joining_links(_meetings(prefixes, members, groups, clusters), docs))
     final = connected_components(links)
     mapped = classes.select("whole", "id").join(final, F.col("id") == F.col("node"), "left").select(
         F.col("whole").alias("_whole"), F.coalesce("component", "id").alias("_component"))
@@ -175,37 +186,109 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
 
 
-def _between_clusters(prefixes: DataFrame, members: DataFrame, groups: DataFrame, clusters: DataFrame,
-                      tried: DataFrame) -> DataFrame:
-    """All untried pairs of classes with a common token that the first links left in different clusters."""
-    cluster = clusters.select(F.col("node").alias("_node"), "component")
-    everyone = groups.select("id", F.col("id").alias("lead")).union(members.where("lead != id").select("id", "lead"))
-    placed = (everyone.join(cluster, F.col("id") == F.col("_node"), "left")
-              .select("id", "lead", F.coalesce("component", "id").alias("cluster")))
-    # A group is a unit here only while all its members are in one cluster.
+def _meetings(prefixes: DataFrame, members: DataFrame, groups: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(token, id, cluster, n_shingles): the classes at each token where different clusters meet."""
+    everyone = groups.select("id", F.col("id").alias("lead"), "n_shingles").union(
+        members.where("lead != id").join(groups.select(F.col("id").alias("lead"), "n_shingles"), "lead")
+        .select("id", "lead", "n_shingles"))
+    placed = (everyone.join(clusters.select(F.col("node").alias("id"), "component"), "id", "left")
+              .select("id", "lead", "n_shingles", F.coalesce("component", "id").alias("cluster")))
     spans = stored(placed.groupBy("lead").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")), "group-spans")
-    tokens = prefixes.join(spans, F.col("id") == F.col("lead")).select(
-        F.explode(F.slice("shared", F.lit(1), F.col("rare"))).alias("token"), "id", "n_shingles", "shared", "low", "high")
-    apart = tokens.groupBy("token").agg(F.min("low").alias("_l"), F.max("high").alias("_h")).where("_l != _h")
-    open_tokens = tokens.join(apart.select("token"), "token")
-    columns = ("id", "n_shingles", "shared", "low", "high")
-    left, right = (open_tokens.select("token", *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
-    differ = (F.col("low_a") != F.col("high_b")) | (F.col("low_b") != F.col("high_a"))
-    # A pair meets at each token that both have; it is taken at the rarest one only.
-    common = F.array_intersect("shared_a", "shared_b")
-    pairs = (left.join(right, "token").where(
-        (F.col("id_a") < F.col("id_b")) & differ & _similar_size("n_shingles_a", "n_shingles_b")
-        & (common[0] == F.col("token")) & (F.size(common) >= _needed("n_shingles_a")))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    split_groups = spans.where("low != high").select(F.col("lead").alias("a"), F.col("lead").alias("b"))
-    member = placed.select("lead", "id", "cluster")
-    expanded = (pairs.union(split_groups)
-                .join(member.select(F.col("lead").alias("a"), F.col("id").alias("x"), F.col("cluster").alias("_x")), "a")
-                .join(member.select(F.col("lead").alias("b"), F.col("id").alias("y"), F.col("cluster").alias("_y")), "b")
-                .where(F.col("_x") != F.col("_y"))
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return stored(expanded.join(known, ["a", "b"], "left_anti"), "pairs-left")
+    tokens = (prefixes.select(F.explode(F.slice("shared", F.lit(1), F.col("rare"))).alias("token"), F.col("id").alias("lead"))
+              .join(spans, "lead"))
+    apart = (tokens.groupBy("token").agg(F.min("low").alias("_low"), F.max("high").alias("_high"),
+                                         F.bit_xor(F.xxhash64("lead")).alias("_who"), F.count("*").alias("_n"))
+             .where("_low != _high"))
+    # Of tokens with the same groups, one is enough.
+    apart = apart.groupBy("_who", "_n").agg(F.min("token").alias("token"))
+    # Members of one group may lie in different clusters too; they meet at a token of their own.
+    split = spans.where("low != high").select(F.xxhash64(F.lit("group"), F.col("lead")).alias("token"), "lead")
+    return (tokens.join(apart, "token").select("token", "lead").union(split)
+            .join(placed, "lead").select("token", "id", "cluster", "n_shingles"))
+
+
+def _common(sets: list[np.ndarray], rows: np.ndarray) -> np.ndarray:
+    """The intersection size of each of the sets numbered `rows` with every set."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(rows), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1, COLUMNS):
+        part = slice(*np.searchsorted(column, (low, low + COLUMNS)))
+        if part.start == part.stop:
+            continue
+        grid = np.zeros((len(sets), int(column[part.stop - 1]) - low + 1), np.float32)
+        grid[owner[part], column[part] - low] = 1
+        common += grid[rows] @ grid.T
+    return common
+
+
+def joining_pairs(sets: list[np.ndarray], clusters: list) -> list[tuple[int, int]]:
+    """Pairs of linked sets that join all clusters with a link between them, fewer than there are clusters."""
+    _, code, sizes = np.unique(np.array(clusters), return_inverse=True, return_counts=True)
+    # Pairs within the largest cluster need no comparison.
+    rows = np.flatnonzero(code != sizes.argmax())
+    if not len(rows):
+        return []
+    common = _common(sets, rows)
+    lengths = np.array([len(s) for s in sets])
+    linked = 100 * common >= PERCENT * (lengths[rows, None] + lengths[None] - common)
+    left, right = np.nonzero(linked & (code[rows, None] != code[None]))
+    left = rows[left]
+    _, first = np.unique(code[left] * len(sizes) + code[right], return_index=True)
+    top = list(range(len(sizes)))
+
+    def root(cluster: int) -> int:
+        while top[cluster] != cluster:
+            top[cluster] = cluster = top[top[cluster]]
+        return cluster
+
+    found = []
+    for a, b in zip(left[first].tolist(), right[first].tolist(), strict=True):
+        one, other = root(code[a]), root(code[b])
+        if one != other:
+            top[one] = other
+            found.append((a, b))
+    return found
+
+
+def _joining_links(meetings: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, b) links that join the clusters meeting at each token.
+
+    The classes at a token are dealt into parts, and each two parts are compared as one block.
+    """
+    meetings = stored(meetings, "cluster-meetings")
+    weight = F.sum(F.col("n_shingles") + SET_COST) * 2 / BLOCK_SHINGLES
+    parts = meetings.groupBy("token").agg(F.greatest(F.ceil(weight), F.lit(2)).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    blocks = (meetings.join(parts, "token").withColumn("own", own)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("own != other")
+              .select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "id", "cluster"))
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"id": batch["doc_id"], "shingles": pa.array(
+                [shingle_set(text).tobytes() for text in texts(batch["text"])], pa.binary())})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    wanted = docs.join(meetings.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    rows = (blocks.join(wanted.mapInArrow(shingle, f"id {kind}, shingles binary").dropDuplicates(["id"]), "id")
+            .select("block", "id", "cluster", "shingles").repartition("block").sortWithinPartitions("block"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Ids stay Arrow values, so that the links keep their type.
+        each = (row for batch in batches for row in zip(
+            batch["block"].to_pylist(), batch["id"], batch["cluster"].to_pylist(), batch["shingles"].to_pylist(), strict=True))
+        for _, block in groupby(each, itemgetter(0)):
+            _, ids, clusters, sets = zip(*block, strict=True)
+            pairs = joining_pairs([np.frombuffer(s, np.uint64) for s in sets], clusters)
+            if pairs:
+                yield pa.RecordBatch.from_pydict({"a": pa.array([ids[a] for a, _ in pairs]),
+                                                  "b": pa.array([ids[b] for _, b in pairs])})
+
+    return stored(rows.mapInArrow(compare, f"a {kind}, b {kind}"), "clusters-joined")
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from seqroll.llm import near_duplicates as near
 from seqroll.llm.boilerplate import remove_shared_lines
 from seqroll.llm.contamination import find_benchmark_passages, near_passages
 from seqroll.llm.language import identify_language, train_language_model
@@ -50,6 +51,35 @@ def test_near_duplicates_link_close_texts_only(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def components_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
+    sets = {}
+    for i, text in texts.items():
+        words = text.split()
+        sets[i] = {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    found = {i: i for i in texts}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while changed := [(a, b) for a, b in links if found[a] != found[b]]:
+        for a, b in changed:
+            found[a] = found[b] = min(found[a], found[b])
+    return found
+
+
+@pytest.mark.parametrize("block", [near.BLOCK_SHINGLES, 30_000])
+def test_near_duplicates_settle_a_large_group_around_the_threshold(spark, monkeypatch, block):
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", block)
+    rng, base = random.Random(4), sentence(1, 150).split()
+    texts = {}
+    for i in range(300):
+        words = list(base)
+        for place in rng.sample(range(150), rng.randrange(1, 9)):
+            words[place] = rng.choice(["new", "other", f"own{i}"])
+        texts[i] = " ".join(words)
+    wanted = components_by_brute_force(texts)
+    assert 20 < len(set(wanted.values())) < 280
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == wanted
+
+
 def test_quality_measures_match_plain_counting(spark, nothing):
     loop = "a b c d e f g h " * 3 + "end"
     rows = {r.doc_id: r for r in measure_quality(spark.createDataFrame(
