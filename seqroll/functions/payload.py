@@ -2,8 +2,10 @@
 
 One `from_json` pass reads every field the read models use as a VARIANT, so
 the JSON type of each value is known (a number and a digit string are told
-apart) and a repeated key keeps its last value.  Malformed text lands in the
-corrupt-record column.  All of it runs in the JVM.
+apart) and a repeated key keeps its last value.  Malformed text gives NULL.
+Spark's parser stops after the first value and ignores what follows, so the
+text is parsed as the first of two array elements: anything left over breaks
+the array or adds an element.  All of it runs in the JVM.
 
 User ids follow one rule everywhere: a JSON integer, or a string of ASCII
 decimal digits, within the signed 32-bit range.  A missing key and a JSON
@@ -19,8 +21,8 @@ INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1
 
 PAYLOAD_FIELDS = ("user_id", "source", "name", "email")
-_CORRUPT = "_corrupt_record"
-_SCHEMA = ", ".join(f"{f} variant" for f in PAYLOAD_FIELDS) + f", {_CORRUPT} string"
+_SCHEMA = "array<struct<" + ", ".join(f"{f}: variant" for f in PAYLOAD_FIELDS) + ">>"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -29,9 +31,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _enclosed(data) -> Column:
+    return F.concat(F.lit("["), _col(data), F.lit(",{}]"))
+
+
 def parse_payload(data) -> Column:
-    """Parse payload text into a struct of VARIANT fields plus the raw text of malformed input."""
-    return F.from_json(_col(data), _SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """Parse a JSON object into a struct of VARIANT fields; NULL for any other or malformed text."""
+    parsed = F.from_json(_enclosed(data), _SCHEMA, _STRICT)
+    return F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0)))
 
 
 def json_ok(data, parsed) -> Column:
@@ -41,9 +48,8 @@ def json_ok(data, parsed) -> Column:
     key); text it rejects is checked again with `try_parse_json`, which
     accepts any top-level JSON value.
     """
-    data, parsed = _col(data), _col(parsed)
-    return data.isNotNull() & (F.when(parsed[_CORRUPT].isNull(), F.lit(True))
-                               .otherwise(F.try_parse_json(data).isNotNull()))
+    values = F.try_variant_get(F.try_parse_json(_enclosed(data)), "$", "array<variant>")
+    return F.when(_col(parsed).isNotNull(), F.lit(True)).otherwise(F.coalesce(F.size(values) == 2, F.lit(False)))
 
 
 def is_absent(value) -> Column:

@@ -28,6 +28,7 @@ from seqroll.operators.dedupe import BROADCAST_ROW_LIMIT
 from seqroll.functions.buckets import ntz_literal
 from seqroll.operators.ranking import number_rows
 from seqroll.session import literal_rows
+from seqroll.sources.store import write_marker
 
 SEGMENT_MARK = T.StructType([
     T.StructField("segment", T.LongType()),
@@ -100,7 +101,7 @@ class SegmentLog:
     def commit(self, n: int, lo: int | None, hi: int | None, kind: str = "append") -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         mark = literal_rows(self.spark, [(n, lo, hi, kind, now)], SEGMENT_MARK)
-        mark.coalesce(1).write.mode("errorifexists").json(f"{self.root}/marks/{n:012d}")
+        write_marker(mark, f"{self.root}/marks/{n:012d}")
 
     def max_seq(self) -> int | None:
         return self.read().agg(F.max(self.seq)).first()[0]

@@ -54,3 +54,15 @@ def test_payload_fields_match_json_loads(spark):
         assert row["source"] == brute.text(src), text
         assert row["no_source"] == (src is brute.MISSING or src is None), text
     assert sum(1 for r in got if r["state"] == "bad") > 50 and sum(1 for r in got if not r["ok"]) > 5
+
+
+def test_only_whole_strict_json_is_valid(spark):
+    # Made-up payloads, most of them malformed on purpose.
+    good = ['{"user_id": 1}', ' {"user_id": 1} \n', "{}", "[1]", "5", '"x"', "null", '{"user_id": 1, "user_id": 2}']
+    bad = ["", " ", "{'user_id': 1}", '{"user_id": NaN}', '{"user_id": 1} x', '{"user_id": 1}{}', '{"user_id": 1},{}', '{"user_id": 1}]',
+           '{"user_id": 1', "NaN", "1 2", None]
+    df = spark.createDataFrame(list(enumerate(good + bad)), "id long, data string")
+    p = P.parse_payload("data")
+    rows = df.select("id", "data", P.json_ok("data", p).alias("ok"), P.user_id_value(p["user_id"]).alias("uid")).orderBy("id").collect()
+    assert [r["data"] for r in rows if r["ok"]] == good
+    assert [r["uid"] for r in rows][:8] == [1, 1, None, None, None, None, None, 2]

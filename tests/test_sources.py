@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from seqroll.operators.merge import keyed_update, overlay, strict_insert
@@ -88,3 +89,13 @@ def test_append_is_all_or_nothing(spark, tmp_path):
     assert log.read().count() == 100 and log.max_seq() == 100
     written = append_sequenced(log, ok.withColumnRenamed("event_id", "k"), [F.col("k")])
     assert written.agg(F.min("event_id"), F.max("event_id")).first() == (101, 200)
+
+
+def test_a_half_written_marker_does_not_block_the_retry(spark, tmp_path):
+    store = V.view_store(spark, str(tmp_path))
+    (tmp_path / "marks" / f"e{0:012d}" / f"{1:012d}" / "_temporary").mkdir(parents=True)
+    store.commit(1, 1, 5, kind="full")
+    assert V.view_store(spark, str(tmp_path)).state().cursor == 5
+    with pytest.raises(FileExistsError):
+        store.commit(1, 1, 9, kind="full")
+    assert V.view_store(spark, str(tmp_path)).state().cursor == 5
