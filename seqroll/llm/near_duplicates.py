@@ -61,19 +61,20 @@ def shingle_set(text: bytes) -> np.ndarray:
 def _sketches(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, wholes, samples = [], [], []
+            sizes, wholes, samples, prefixes = [], [], [], []
             for text in texts(batch["text"]):
                 shingles = shingle_set(text)
                 sizes.append(len(shingles))
                 wholes.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 samples.append(shingles[:SAMPLE].view(np.int64))
+                prefixes.append(hashlib.blake2b(shingles[:SAMPLE].tobytes(), digest_size=16, salt=b"%d" % len(shingles)).digest())
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                "whole": pa.array(wholes, pa.binary()), "sample": pa.array(samples, pa.list_(pa.int64()))})
+                "whole": pa.array(wholes, pa.binary()), "prefix": pa.array(prefixes, pa.binary()), "sample": pa.array(samples, pa.list_(pa.int64()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n_shingles long, whole binary, sample array<long>")
+        sketch, f"doc_id {kind}, n_shingles long, whole binary, prefix binary, sample array<long>")
 
 
 def _needed(size: str = "n_shingles") -> Column:
@@ -157,15 +158,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stored(_sketches(docs), "shingle-sketches")
     classes = stored(sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()).groupBy("whole")
                      .agg(F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n_shingles"),
-                          F.any_value("sample").alias("sample")), "shingle-classes")
-    groups = stored(classes.groupBy("n_shingles", "sample").agg(F.min("id").alias("id"), F.count("*").alias("members")),
-                    "shingle-groups")
-    members = stored(classes.join(groups.where("members > 1").withColumnRenamed("id", "lead"), ["n_shingles", "sample"])
-                     .select("lead", "id"), "shingle-members")
+                          F.any_value("prefix").alias("prefix"), F.any_value("sample").alias("sample")), "shingle-classes")
+    # `prefix` stands for the sample and the size.
+    groups = stored(classes.groupBy("prefix").agg(
+        F.min("id").alias("id"), F.count("*").alias("members"), F.any_value("n_shingles").alias("n_shingles"),
+        F.any_value("sample").alias("sample")), "shingle-groups")
+    members = stored(classes.select("prefix", "id").join(
+        groups.where("members > 1").select("prefix", F.col("id").alias("lead")), "prefix").select("lead", "id"), "shingle-members")
     prefixes = stored(_prefixes(groups), "shingle-prefixes")
     # Only these texts are compared; most documents have no near-duplicate and are not read again.
-    docs = stored(docs.select("doc_id", "text").join(
-        prefixes.select("id").union(members.select("id")).distinct(), F.col("doc_id") == F.col("id"), "left_semi"), "near-texts")
+    # Their ids are stored first, so that Spark knows the size and can choose a join that leaves the texts in place.
+    compared = stored(prefixes.select("id").union(members.select("id")).distinct(), "near-ids")
+    docs = stored(docs.select("doc_id", "text").join(compared, F.col("doc_id") == F.col("id"), "left_semi"), "near-texts")
 
     postings = prefixes.select("id", "n_shingles", "unshared", F.explode(F.slice("shared", F.lit(1), F.col("rare"))).alias("token"))
     # The group with the fewest shingles of its own is the likeliest centre of a cluster.
