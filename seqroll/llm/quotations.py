@@ -36,20 +36,23 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     message that quotes none, and for one without a turn.  A null text has no
     lines, stays null, and is never quoted.  Rows that repeat a turn share the parent.
     """
-    split = stored(messages.select("conv_id", "turn", "role", "text", F.coalesce(_lines(F.col("text")), F.array())
-                                   .alias("lines")).select(
-        "conv_id", "turn", "role", "lines", F.col("text").isNotNull().alias("_written")), "message-lines")
-    passages = (split.where(F.col("turn").isNotNull()).select("conv_id", "turn", F.explode("lines").alias("line"))
-                .where(F.trim("line.text") != "")
-                .select("conv_id", "turn", "line.level", _passage(F.col("line.text")).alias("passage")))
+    lines = messages.select("conv_id", "turn", "role", "text", F.coalesce(_lines(F.col("text")), F.array()).alias("lines"))
+    own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["text"].rlike(_ATTRIBUTION))
+    text = F.when(F.col("text").isNotNull(),
+                  F.trim(F.regexp_replace(F.array_join(own["text"], "\n"), r"^\n+|\n+$", "")))
+    # Of the quoted lines only hashes are kept: quotations repeat most of what was written before.
+    said = F.transform(F.filter("lines", lambda line: F.trim(line["text"]) != ""),
+                       lambda line: F.struct(line["level"].alias("level"), _passage(line["text"]).alias("passage")))
+    split = stored(lines.select("conv_id", "turn", "role", text.alias("text"), F.array_distinct(said).alias("said")),
+                   "message-lines")
+    passages = split.where(F.col("turn").isNotNull()).select("conv_id", "turn", F.inline("said"))
     authors = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("author"))
     quoted = passages.where("level > 0").distinct().join(authors, ["conv_id", "passage"]).where("author < turn")
-    parents = (quoted.groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("author")).alias("back"))).alias("best"))
-               .select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), (-F.col("best.back")).alias("parent")))
-    own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["text"].rlike(_ATTRIBUTION))
-    text = F.when(F.col("_written"), F.trim(F.regexp_replace(F.array_join(own["text"], "\n"), r"^\n+|\n+$", "")))
+    parents = stored(quoted.groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("author")).alias("back"))).alias("best"))
+                     .select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), (-F.col("best.back")).alias("parent")),
+                     "message-parents")
     return (split.join(parents, (F.col("conv_id") == F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left")
-            .select("conv_id", "turn", "role", text.alias("text"), "parent"))
+            .select("conv_id", "turn", "role", "text", "parent"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     follows what it answers.  Threads are found by doubling the step towards the first
     message, so a chain of a million replies takes twenty rounds.
     """
-    linked = stored(link_quotations(messages), "message-parents")
+    linked = link_quotations(messages)
     steps = (linked.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull()).groupBy("conv_id", "turn")
              .agg(F.max("parent").alias("up")).select("conv_id", "turn", F.coalesce("up", "turn").alias("up"),
                                                       F.col("up").isNotNull().cast("long").alias("depth")))
