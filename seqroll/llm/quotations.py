@@ -63,19 +63,23 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     message, so a chain of a million replies takes twenty rounds.
     """
     linked = link_quotations(messages)
-    steps = (linked.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull()).groupBy("conv_id", "turn")
-             .agg(F.max("parent").alias("up")).select("conv_id", "turn", F.coalesce("up", "turn").alias("up"),
-                                                      F.col("up").isNotNull().cast("long").alias("depth")))
-    steps = stored(steps, "reply-steps")
-    while True:
-        ahead = steps.where("depth > 0").select("conv_id", F.col("turn").alias("up"), F.col("up").alias("further"),
-                                                F.col("depth").alias("more"))
-        longer = steps.join(ahead, ["conv_id", "up"], "left")
-        if longer.where("more is not null").isEmpty():
-            break
-        steps = stored(longer.select("conv_id", "turn", F.coalesce("further", "up").alias("up"),
-                                     (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "reply-steps")
-    roots = steps.select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), F.col("up").alias("thread"), "depth")
-    return (linked.join(roots, (F.col("conv_id") == F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left")
-            .select("conv_id", "thread", "depth", "turn", "parent", "role", "text")
+    placed = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    replies = linked.where(placed & F.col("parent").isNotNull()).groupBy("conv_id", "turn").agg(F.max("parent").alias("up"))
+    replies = stored(replies, "replies")
+    answers = replies.select("conv_id", F.col("turn").alias("up"), F.lit(True).alias("_answers"))
+    # A step leads from a message `depth` replies back to `up`; it is done when `up` answers nothing.
+    steps = stored(replies.join(answers, ["conv_id", "up"], "left").select(
+        "conv_id", "turn", "up", F.lit(1).cast("long").alias("depth"), F.col("_answers").isNull().alias("done")), "reply-steps")
+    done, short = steps.where("done"), steps.where("not done")
+    while not short.isEmpty():
+        ahead = done.union(short).select("conv_id", F.col("turn").alias("up"), F.col("up").alias("further"),
+                                         F.col("depth").alias("more"), F.col("done").alias("_done"))
+        steps = stored(short.join(ahead, ["conv_id", "up"]).select(
+            "conv_id", "turn", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("_done").alias("done")), "reply-steps")
+        done, short = done.union(steps.where("done")), steps.where("not done")
+    starts = done.select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), "up", F.col("depth").alias("_depth"))
+    return (linked.join(starts, (F.col("conv_id") == F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left")
+            .select("conv_id", F.when(placed, F.coalesce("up", "turn")).alias("thread"),
+                    F.when(placed, F.coalesce("_depth", F.lit(0))).alias("depth"), "turn", "parent", "role", "text")
             .orderBy("conv_id", "thread", "depth", "turn"))
