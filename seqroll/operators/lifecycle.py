@@ -22,7 +22,7 @@ into runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,11 +47,15 @@ def summarize(events: DataFrame) -> DataFrame:
                  F.max(F.when(~is_r, F.col("id"))).alias("last_unreg")))
 
 
-def second_registrations(events: DataFrame, summary: DataFrame) -> DataFrame:
-    """(user_id, second_reg) for users with two or more registrations."""
-    multi = summary.where(F.col("n_reg") >= 2).select("user_id", "first_reg")
+def second_registrations(events: DataFrame) -> DataFrame:
+    """(user_id, second_reg) for users with two or more registrations.
+
+    Spark applies the rank filter before the shuffle too, so each task sends
+    at most a user's first two registrations.
+    """
     regs = events.where((F.col("kind") == "R") & F.col("user_id").isNotNull()).select("user_id", "id")
-    return (regs.join(multi, "user_id").where(F.col("id") > F.col("first_reg"))
+    place = F.dense_rank().over(Window.partitionBy("user_id").orderBy("id"))
+    return (regs.withColumn("_place", place).where(F.col("_place") == 2)
             .groupBy("user_id").agg(F.min("id").alias("second_reg")))
 
 
@@ -62,7 +66,7 @@ def fold(events: DataFrame, prior: DataFrame | None = None) -> DataFrame:
     start with no row.  Users already in conflict come back unchanged.
     """
     summary = summarize(events)
-    summary = summary.join(second_registrations(events, summary), "user_id", "left")
+    summary = summary.join(second_registrations(events), "user_id", "left")
     if prior is None:
         prior_cols = [F.lit(None).cast("string").alias("p_status"), F.lit(None).cast("string").alias("p_base"),
                       F.lit(None).cast("long").alias("p_conflict")]

@@ -10,7 +10,6 @@ over many tasks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 # Target number of rows in one bucket: enough that the per-bucket table is
 # small, few enough that one bucket sorts comfortably inside one task.
 ROWS_PER_BUCKET = 1 << 21
+MAX_WIDTH = 1 << 62     # fits a bigint
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,17 @@ _AGG = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.count}
 
 
 def bucket_width(df: DataFrame, order: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[int, int]:
-    """(lowest order value, bucket width) so buckets hold about `rows_per_bucket` rows."""
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
+    """(lowest order value, bucket width) so buckets hold about `rows_per_bucket` rows.
+
+    The width follows the span of the middle 98% of rows, so that a few stray
+    numbers far from the rest do not put all others in one bucket.
+    """
+    stats = df.agg(F.min(order).alias("lo"), F.count(order).alias("n"),
+                   F.percentile_approx(order, [0.01, 0.99]).alias("middle")).first()
     if stats["n"] == 0:
         return 0, 1
-    span = stats["hi"] - stats["lo"] + 1
-    return stats["lo"], max(1, math.ceil(span * rows_per_bucket / stats["n"]))
+    span = stats["middle"][1] - stats["middle"][0] + 1
+    return stats["lo"], min(MAX_WIDTH, span * rows_per_bucket // stats["n"] + 1)
 
 
 def prefix_scan(df: DataFrame, order: str, scans: Sequence[Scan], keys: Sequence[str] = (),
@@ -73,10 +78,6 @@ def prefix_scan(df: DataFrame, order: str, scans: Sequence[Scan], keys: Sequence
     carry = per_bucket.select(*keys, "_b", *[
         (F.max if s.fn == "max" else F.min if s.fn == "min" else F.sum)(F.col(f"_t{i}")).over(earlier).alias(f"_c{i}")
         for i, s in enumerate(scans)])
-    if not keys:
-        # One row per bucket, and bucket_width() bounds the bucket count by
-        # rows / ROWS_PER_BUCKET, so this side is small by construction.
-        carry = F.broadcast(carry)
     x = x.join(carry, [*keys, "_b"], "left")
 
     for i, s in enumerate(scans):

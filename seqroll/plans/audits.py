@@ -240,12 +240,14 @@ def frontier(log: DataFrame, holds: DataFrame) -> DataFrame:
 
     Settled numbers are visible ids and currently aborted holds.  The first
     unsettled number is the smallest n above the lowest visible id with n-1
-    settled and n not: one anti-join on n, no ordering of the log.
+    settled and n not: one anti-join on n, no ordering of the log.  An empty
+    log gives one row of nulls.
     """
     ids = log.select(F.col("id").alias("n")).distinct()
     lo, hi = ids.agg(F.min("n"), F.max("n")).first()
     if lo is None:
-        return log.sparkSession.createDataFrame([], "frontier bigint, blocking_id bigint, blocking_state string")
+        return log.sparkSession.createDataFrame(
+            [(None, None, None)], "frontier bigint, blocking_id bigint, blocking_state string")
     cur = current_holds(holds)
     aborted = cur.where(F.col("state") == "aborted").select(F.col("id").alias("n"))
     settled = ids.unionByName(aborted).where(F.col("n").between(F.lit(lo), F.lit(hi))).distinct()
@@ -264,8 +266,7 @@ def frontier(log: DataFrame, holds: DataFrame) -> DataFrame:
 
 def safe_upto(log: DataFrame, holds: DataFrame) -> int | None:
     """The frontier as a scalar, to pass as `upto` so a run never passes an id a writer still holds."""
-    row = frontier(log, holds).first()
-    return None if row is None else row["frontier"]
+    return frontier(log, holds).first()["frontier"]
 
 
 def safe_frontier(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seqroll.functions import payload as P
 from seqroll.functions.buckets import ntz_minute
+from seqroll.operators.checks import ConstraintViolation
 from seqroll.operators.dedupe import drop_seen_before, first_occurrences
 
 REGISTERED = "UserRegistered"
@@ -110,5 +111,12 @@ def quarantine_rows(typed: DataFrame) -> DataFrame:
     return typed.select("id", F.explode("reasons").alias("reason")).distinct()
 
 
+def refuse_invalid(typed: DataFrame, run: str) -> None:
+    """Raise when a typed event frame has an invalid row."""
+    bad = quarantine_rows(typed).take(1)
+    if bad:
+        raise ConstraintViolation(f"{run}: event {bad[0]['id']} is invalid ({bad[0]['reason']})")
+
+
 def valid(typed: DataFrame) -> DataFrame:
     return typed.where(F.size("reasons") == 0).drop("reasons")

@@ -54,10 +54,12 @@ def checked_total(total: Column) -> Column:
                   ).otherwise(total).cast("int")
 
 
-def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None) -> int | None:
+def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None,
+                      on_invalid: str = "quarantine") -> int | None:
     """Apply the store events after the cursor (up to `upto`) as one run; returns the run number.
 
-    Invalid registrations are quarantined with their reasons.  If a new
+    Invalid registrations are quarantined with their reasons, or, with
+    on_invalid='fail', fail the run before anything is committed.  If a new
     total would overflow, the write fails before the marker, so the model
     and cursor stay as they were.
     """
@@ -81,6 +83,8 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None)
     # Typed rows feed the counts and the quarantine; parse the payloads once.
     regs = E.registrations(events).persist()
     try:
+        if on_invalid == "fail":
+            E.refuse_invalid(regs, f"registrations run {lo}..{hi}")
         counts = registration_counts(regs)
         if state.live_runs:
             # Only minutes the range touches can change; the bounds reach the Parquet scan.

@@ -70,11 +70,13 @@ def unhandled_types(events: DataFrame) -> DataFrame:
             .groupBy("event_type").agg(F.count_distinct("id").alias("events"), F.min("id").alias("first_id")))
 
 
-def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None) -> int | None:
+def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None,
+                    on_invalid: str = "quarantine") -> int | None:
     """Fold the lifecycle events after the cursor into the stored states as one run.
 
     Only users named in the range are read and written.  Side outputs:
     quarantined events, users that entered conflict, unhandled event types.
+    With on_invalid='fail' an invalid event fails the run before anything is committed.
     """
     state = store.state()
     ids = F.col("id")
@@ -94,6 +96,8 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None) ->
     typed = lifecycle_events(uniq).persist()
     events = E.valid(typed).select("id", "kind", "user_id").persist()
     try:
+        if on_invalid == "fail":
+            E.refuse_invalid(typed, f"user status run {lo}..{hi}")
         if state.live_runs:
             named = events.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
             prior = store.read(state).join(named, "id", "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seqroll.operators import lifecycle as L
 from seqroll.operators.checks import ConstraintViolation
+from seqroll.operators.sequence import bucket_width
 from seqroll.plans import audits as A
 from seqroll.plans import registrations as R
 from seqroll.plans import users as U
@@ -289,3 +290,31 @@ def test_runs_stop_at_the_safe_frontier(spark, tmp_path):
     everything = store(spark, [reg(1, 1), reg(2, 2), reg(3, 3), reg(4, 4)])
     R.run_registrations(st, everything, upto=A.safe_upto(everything, held))
     assert st.cursor() == 4 and sum(r[2] for r in model(st)) == 4
+
+
+def test_frontier_of_an_empty_log_is_one_row(spark):
+    holds = spark.createDataFrame([], SEQ_HOLDS)
+    log = store(spark, [reg(1, 1)]).where("id < 0")
+    assert [tuple(r) for r in A.frontier(log, holds).collect()] == [(None, None, None)]
+    assert A.safe_upto(log, holds) is None
+
+
+@pytest.mark.parametrize("make_store,run", [(R.registration_store, R.run_registrations), (U.user_store, U.run_user_status)])
+def test_strict_store_runs_refuse_invalid_events(spark, tmp_path, make_store, run):
+    st = make_store(spark, str(tmp_path))
+    run(st, store(spark, [reg(1, 1)]), on_invalid="fail")
+    before = model(st)
+    # The second event's user id is made up to be invalid.
+    with pytest.raises(ConstraintViolation):
+        run(st, store(spark, [reg(1, 1), reg(2, "no number")]), on_invalid="fail")
+    assert st.cursor() == 1 and model(st) == before
+
+
+def test_late_views_with_a_stray_event_id(spark):
+    log = views(spark, [(1, JAN2, 1, 0.1), (2, JAN1, 2, 0.1), (2 ** 62, JAN1, 3, 0.1)])
+    assert sorted(r["event_id"] for r in V.late_views(log).collect()) == [2, 2 ** 62]
+
+
+def test_a_stray_number_leaves_the_other_buckets_apart(spark):
+    ids = spark.range(1000).union(spark.createDataFrame([(2 ** 62,)], "id long"))
+    assert bucket_width(ids, "id", rows_per_bucket=100)[1] < 200
