@@ -134,6 +134,20 @@ def test_shared_lines_go_from_every_site(spark, nothing):
     assert remove_shared_lines(nothing).count() == 0
 
 
+def test_shared_lines_go_when_one_site_holds_most_of_them(spark):
+    rows = [(i, f"own {i}\nFree to use.", f"s{max(i - 20, 0)}") for i in range(25)]
+    rows += [(100 + i, f"own {i}\nOn few sites.", f"s{i % 4}") for i in range(20)]
+    clean = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.removed_lines for r in clean} == {i: int(i < 100) for i, _, _ in rows}
+
+
+def test_a_text_copied_to_many_sites_stays_whole(spark):
+    rows = [(i, "A clean text.\nIts second line.", f"s{i}") for i in range(30)]
+    rows += [(100 + i, f"own {i}\nA clean text.", f"s{i}") for i in range(3)]
+    clean = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in clean} == {i: text for i, text, _ in rows}
+
+
 def test_archives_return_what_was_written(spark):
     rows = [(3, "http://a/3", "<p>é</p>"), (1, "http://a/1", "<p>é</p>"), (2, "http://b/2", None), (4, None, "x" * 300_000)]
     path = work_root(spark, "archive-test")
