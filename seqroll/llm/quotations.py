@@ -1,12 +1,12 @@
 """Turn messages that quote each other into reply-ordered conversations without quotes.
 
-Only built-in functions run here.  A quoted line belongs to the first message of
-the conversation that wrote it itself.
+Only built-in functions run here.  A quoted line belongs to the latest earlier
+message of the conversation that wrote it itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqroll.llm.staging import stored
@@ -28,12 +28,22 @@ def _passage(text: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
 
 
+def _blocks(said: Column) -> Column:
+    """All that a message wrote itself, and all that it quotes at the lowest level, each as one passage."""
+    lowest = F.array_min(F.filter(said["level"], lambda level: level > 0))
+    blocks = F.array(*[F.struct(level.alias("level"), F.lit(False).alias("part"), F.xxhash64(
+        F.filter(said, lambda line: line["level"] == level)["passage"]).alias("passage")) for level in (F.lit(0), lowest)])
+    return F.filter(blocks, lambda block: block["level"].isNotNull())
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """conv_id, turn, role, text (without quotes) and parent for each (conv_id, turn, role, text) row.
 
     parent is the turn that the message answers: of the earlier messages whose own
-    lines it quotes, the latest one quoted at the lowest level.  It is null for a
-    message that quotes none, and for one without a turn.  A null text has no
+    lines it quotes, the latest one quoted at the lowest level.  If all that it quotes
+    there is the whole of an earlier message, it answers the latest such message, even
+    where a later one repeats a line of it.  parent is null for a message that quotes
+    none, and for one without a turn.  A null text has no
     lines, stays null, and is never quoted.  Rows that repeat a turn share the parent.
     """
     lines = messages.select("conv_id", "turn", "role", "text", F.coalesce(_lines(F.col("text")), F.array()).alias("lines"))
@@ -42,13 +52,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                   F.trim(F.regexp_replace(F.array_join(own["text"], "\n"), r"^\n+|\n+$", "")))
     # Of the quoted lines only hashes are kept: quotations repeat most of what was written before.
     said = F.transform(F.filter("lines", lambda line: F.trim(line["text"]) != ""),
-                       lambda line: F.struct(line["level"].alias("level"), _passage(line["text"]).alias("passage")))
-    split = stored(lines.select("conv_id", "turn", "role", text.alias("text"), F.array_distinct(said).alias("said")),
-                   "message-lines")
-    passages = split.where(F.col("turn").isNotNull()).select("conv_id", "turn", F.inline("said"))
-    authors = passages.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("author"))
-    quoted = passages.where("level > 0").distinct().join(authors, ["conv_id", "passage"]).where("author < turn")
-    parents = stored(quoted.groupBy("conv_id", "turn").agg(F.min(F.struct("level", (-F.col("author")).alias("back"))).alias("best"))
+                       lambda line: F.struct(line["level"].alias("level"), F.lit(True).alias("part"),
+                                             _passage(line["text"]).alias("passage")))
+    hashed = lines.select("conv_id", "turn", "role", text.alias("text"), said.alias("said"))
+    split = stored(hashed.withColumn("said", F.array_distinct(F.concat("said", _blocks(F.col("said"))))), "message-lines")
+    passages = (split.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
+                .select("conv_id", "turn", F.inline("said")))
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    author = F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier)
+    quoted = passages.withColumn("author", author).where("level > 0 and author is not null")
+    best = F.min(F.struct("level", "part", (-F.col("author")).alias("back")))
+    parents = stored(quoted.groupBy("conv_id", "turn").agg(best.alias("best"))
                      .select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), (-F.col("best.back")).alias("parent")),
                      "message-parents")
     return (split.join(parents, (F.col("conv_id") == F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left")

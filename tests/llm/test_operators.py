@@ -169,6 +169,16 @@ def test_replies_follow_what_they_quote(spark):
     assert found[1, 3] == (3, 0, None, "New topic") and found[2, 0][3] is None
 
 
+def test_a_quoted_line_belongs_to_its_latest_author(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "Can you help?\nThanks"), (1, 2, "ok"), (1, 3, "Another matter\nThanks"), (1, 6, "OK"), (1, 7, "> ok\nGood"),
+            (1, 8, "> Can you help?\n> Thanks\nYes"), (1, 9, "ok"), (1, 10, "> Thanks\n> Bye\nSee you")]
+    found = {r.turn: (r.thread, r.depth, r.parent) for r in build_conversations(spark.createDataFrame(
+        [(conv, turn, "u", text) for conv, turn, text in rows], "conv_id long, turn long, role string, text string")).collect()}
+    assert found[7] == (6, 1, 6) and found[8] == (0, 1, 0) and found[10] == (3, 1, 3)
+    assert all(found[turn] == (turn, 0, None) for turn in (0, 2, 3, 6, 9))
+
+
 def test_language_and_quality_models_generalise(spark, nothing):
     rng = random.Random(5)
     text = {"xx": lambda: " ".join(rng.choices(["anna", "banana", "nana"], k=30)),
