@@ -19,22 +19,41 @@ from seqroll.llm.staging import stored
 from seqroll.sources.tables import table_path
 
 
+# Tells rows apart whatever their doc_id; no stage returns it.
+ROW = "_row"
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """`docs` with a unique number for each row, stored so that every later read finds the same one."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return measure_quality(docs.withColumn("_body", F.col("text")), "_body").where("kept").select(*docs.columns)
 
 
 def keep_one_of_each_cluster(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each cluster of near-duplicates, the document with the smallest id; documents without an id stay."""
-    repeats = near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Of each cluster of near-duplicates, one row: that with the smallest id, or one without an id if none has any.
+
+    Rows that share an id are documents of their own.
+    """
+    rows = _with_row_keys(docs)
+    clusters = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    clusters = stored(clusters.join(rows.select(ROW, "doc_id"), ROW), "document-clusters")
+    first = clusters.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
+    repeats = stored(clusters.join(first, ROW, "left_anti").select(ROW), "repeated-documents")
+    return rows.join(repeats, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a benchmark passage."""
+    """Documents without a benchmark passage; each row is judged by its own text, whatever its id."""
+    rows = _with_row_keys(docs)
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    hit = find_benchmark_passages(docs, benchmark).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    found = find_benchmark_passages(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias(ROW))
+    return rows.join(hit, ROW, "left_anti").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

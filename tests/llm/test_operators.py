@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_cluster
 from seqroll.llm import near_duplicates as near
 from seqroll.llm.boilerplate import remove_shared_lines
 from seqroll.llm.contamination import find_benchmark_passages, near_passages
@@ -179,6 +180,20 @@ def test_a_quoted_line_belongs_to_its_latest_author(spark):
     assert all(found[turn] == (turn, 0, None) for turn in (0, 2, 3, 6, 9))
 
 
+def test_pipeline_stages_tell_rows_apart_that_share_an_id_or_have_none(spark, tmp_path):
+    one, two, three, passage = (sentence(i) for i in (21, 22, 23, 24))
+    rows = [(5, one), (5, one), (5, two), (None, one), (None, three), (None, three), (3, two), (None, None), (None, None)]
+    kept = keep_one_of_each_cluster(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(
+        map(repr, [(5, one), (3, two), (None, three), (None, None), (None, None)]))
+
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"start {passage}"), (None, one), (7, passage), (7, two)]
+    clean = drop_benchmark_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert {tuple(r) for r in clean.collect()} == {(None, one), (7, two)}
+
+
 def test_language_and_quality_models_generalise(spark, nothing):
     rng = random.Random(5)
     text = {"xx": lambda: " ".join(rng.choices(["anna", "banana", "nana"], k=30)),
