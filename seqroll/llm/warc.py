@@ -253,6 +253,15 @@ def base32_digest(sha1_hex: str) -> str:
     return base64.b32encode(bytes.fromhex(sha1_hex)).decode()
 
 
+def _digest(sha1: Column | str) -> Column:
+    """A hexadecimal SHA-1 as archives write it."""
+    @F.pandas_udf("string")
+    def base32(digests):
+        return digests.map(base32_digest, na_action="ignore")
+
+    return F.concat(F.lit("sha1:"), base32(sha1))
+
+
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write one record for each row of `pages` (page_id, url, html) to archives in the folder `path`.
 
@@ -261,10 +270,6 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     are revisits of that page.  A page without an id is a revisit if one with an id
     has its payload.  Other columns are left out.
     """
-    @F.pandas_udf("string")
-    def base32(digests):
-        return digests.map(base32_digest)
-
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", body.alias("payload"), F.sha1(body).alias("sha1"))
     first = rows.groupBy("sha1").agg(F.min("page_id").alias("first")).withColumnRenamed("sha1", "_sha1")
@@ -274,7 +279,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     records = joined.select(
         F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), F.col("url").alias("target_uri"),
-        F.concat(F.lit("sha1:"), base32("sha1")).alias("payload_digest"), size.alias("payload_bytes"),
+        _digest("sha1").alias("payload_digest"), size.alias("payload_bytes"),
         F.when(revisit, F.concat(F.lit("<urn:page:"), "first", F.lit(">"))).alias("refers_to"),
         F.when(~revisit, F.col("payload")).alias("payload"))
     pages.sparkSession.dataSource.register(WarcSource)
@@ -291,14 +296,24 @@ def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataF
     return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
 
 
-def page_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the `pages` table and list what the archives hold of each page."""
-    path = work_root(spark, "page-archives")
-    archive_pages(spark.read.parquet(table_path(folder, "pages")), path)
+def archived_pages(spark: SparkSession, path: str) -> DataFrame:
+    """What the archives in `path` hold of each page.
 
+    Length and digest are taken from the stored payload itself; a revisit holds
+    none and gives those in its header.
+    """
     def number(column: str) -> Column:
         return F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
 
-    return read_archives(spark, path, payload=False).select(
-        number("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "")
-        .alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))
+    digest = F.coalesce(_digest(F.sha1("payload")), "payload_digest")
+    return read_archives(spark, path).select(
+        number("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.regexp_replace(digest, "^sha1:", "").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))
+
+
+def page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the `pages` table and list what the archives hold of each page."""
+    path = work_root(spark, "page-archives")
+    archive_pages(spark.read.parquet(table_path(folder, "pages")), path)
+    return archived_pages(spark, path)

@@ -1,9 +1,11 @@
 """Small odd inputs for every training-data operator; all texts are made up for these tests."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,7 +21,7 @@ from seqroll.llm.positive_unlabelled import score_quality, train_quality_model
 from seqroll.llm.quality import measure_quality
 from seqroll.llm.quotations import build_conversations
 from seqroll.llm.shards import shard_documents
-from seqroll.llm.warc import archive_pages, read_archives
+from seqroll.llm.warc import archive_pages, archived_pages, read_archives
 from seqroll.session import work_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -161,6 +163,19 @@ def test_archives_return_what_was_written(spark):
     assert read_archives(spark, path, payload=False).where("record_type = 'revisit'").count() == 1
 
 
+def test_archived_pages_are_measured_by_their_payload(spark, tmp_path):
+    path = work_root(spark, "archive-measured")
+    rows = [(1, "http://a/1", "<p>same</p>"), (2, "http://a/2", "<p>same</p>"), (3, "http://a/3", None)]
+    archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    # The payload is garbled on purpose for this test; its header stays as written.
+    for k, file in enumerate(Path(path.removeprefix("file:")).glob("*.warc.gz")):
+        (tmp_path / f"{k}.warc").write_bytes(gzip.decompress(file.read_bytes()).replace(b"<p>same</p>", b"<p>sxme</p>"))
+    good, garbled, empty = (base64.b32encode(hashlib.sha1(x).digest()).decode() for x in (b"<p>same</p>", b"<p>sxme</p>", b""))
+    for folder, first in ((path, good), (str(tmp_path), garbled)):
+        found = {r.page_id: (r.payload_bytes, r.payload_digest, r.refers_to) for r in archived_pages(spark, folder).collect()}
+        assert found == {1: (11, first, None), 2: (11, good, 1), 3: (0, empty, None)}
+
+
 def test_replies_follow_what_they_quote(spark):
     rows = [(1, 0, "u", "Hello there"), (1, 1, "a", "> hello  there\nHi"), (1, 2, "u", "On Monday A wrote:\n> > Hello there\n> Hi\nBye"),
             (1, 3, "u", "New topic"), (2, 0, None, None)]
