@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import itertools
 import re
 import struct
 import uuid
@@ -121,12 +122,13 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[_Files]:
         system, path = _open(self.path)
         info = system.get_file_info(path)
-        found = [info] if info.is_file else system.get_file_info(fs.FileSelector(path, recursive=True))
+        found = [info] if info.is_file else system.get_file_info(
+            fs.FileSelector(path, recursive=True, allow_not_found=True))
         files = sorted((f.path, f.size) for f in found
                        if f.is_file and f.path.endswith((".warc", ".warc.gz")) and f.base_name[0] not in "._")
         groups, room = [], 0
         for name, size in files:
-            if size > room:
+            if not groups or size > room:
                 groups.append(_Files([]))
                 room = PARTITION_BYTES
             groups[-1].paths.append(name)
@@ -175,8 +177,10 @@ class WarcReader(DataSourceReader):
 
 @dataclass
 class _Written(WriterCommitMessage):
-    draft: str
-    final: str
+    """The hidden and the final name of a task's archive, if it wrote one."""
+
+    draft: str | None = None
+    final: str | None = None
 
 
 class WarcWriter(DataSourceArrowWriter):
@@ -186,24 +190,30 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
+        batches = (batch for batch in batches if batch.num_rows)
+        first = next(batches, None)
+        if first is None:       # no records, no archive
+            return _Written()
         system, folder = _open(self.path)
         system.create_dir(folder)
         name = f"{uuid.uuid4().hex}.warc.gz"
         with system.open_output_stream(f"{folder}/.{name}", compression=None) as out:
-            for batch in batches:
+            for batch in itertools.chain([first], batches):
                 for k in range(batch.num_rows):
                     out.write(_member(_record({c: batch[c][k].as_py() for c in batch.schema.names})))
         return _Written(f"{folder}/.{name}", f"{folder}/{name}")
 
     def commit(self, messages: list[_Written | None]) -> None:
         system, _ = _open(self.path)
-        for message in filter(None, messages):
-            system.move(message.draft, message.final)
+        for message in messages:
+            if message and message.draft:
+                system.move(message.draft, message.final)
 
     def abort(self, messages: list[_Written | None]) -> None:
         system, _ = _open(self.path)
-        for message in filter(None, messages):
-            system.delete_file(message.draft)
+        for message in messages:
+            if message and message.draft:
+                system.delete_file(message.draft)
 
 
 def _record(row: dict) -> bytes:
@@ -262,13 +272,21 @@ def _digest(sha1: Column | str) -> Column:
     return F.concat(F.lit("sha1:"), base32(sha1))
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark itself would read it by, so that tasks open the same place."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(found).toString()
+
+
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write one record for each row of `pages` (page_id, url, html) to archives in the folder `path`.
 
     The payload is the html in UTF-8, empty for a null.  Of equal payloads of at
     least `min_revisit_bytes`, the page with the smallest id holds it and the others
     are revisits of that page.  A page without an id is a revisit if one with an id
-    has its payload.  Other columns are left out.
+    has its payload.  Rows that repeat a page_id get a record each: all are responses
+    if the id is the smallest with their payload.  An empty table writes no archive.
+    Other columns are left out.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", body.alias("payload"), F.sha1(body).alias("sha1"))
@@ -283,17 +301,17 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
         F.when(revisit, F.concat(F.lit("<urn:page:"), "first", F.lit(">"))).alias("refers_to"),
         F.when(~revisit, F.col("payload")).alias("payload"))
     pages.sparkSession.dataSource.register(WarcSource)
-    records.write.format("warc").mode("append").save(path)
+    records.write.format("warc").mode("append").save(_qualified(pages.sparkSession, path))
 
 
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
-    """The records of all archives in a folder, or of one archive.
+    """The records of all archives in a folder (none if it is missing), or of one archive.
 
     Turns on filter pushdown to Python data sources for the session.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    return spark.read.format("warc").option("payload", str(payload).lower()).load(path)
+    return spark.read.format("warc").option("payload", str(payload).lower()).load(_qualified(spark, path))
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:

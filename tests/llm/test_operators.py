@@ -163,6 +163,16 @@ def test_archives_return_what_was_written(spark):
     assert read_archives(spark, path, payload=False).where("record_type = 'revisit'").count() == 1
 
 
+def test_tasks_without_pages_write_no_archive(spark):
+    schema = "page_id long, url string, html string"
+    path = work_root(spark, "archive-empty")
+    archive_pages(spark.createDataFrame([], schema), path)
+    assert archived_pages(spark, path).count() == 0
+    archive_pages(spark.createDataFrame([(1, "https://a.example", "x")], schema).repartition(8), path)
+    assert [r.page_id for r in archived_pages(spark, path).collect()] == [1]
+    assert len(list(Path(path.removeprefix("file:")).glob("*.warc.gz"))) == 1
+
+
 def test_archived_pages_are_measured_by_their_payload(spark, tmp_path):
     path = work_root(spark, "archive-measured")
     rows = [(1, "http://a/1", "<p>same</p>"), (2, "http://a/2", "<p>same</p>"), (3, "http://a/3", None)]
