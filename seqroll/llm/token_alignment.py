@@ -6,8 +6,9 @@ linked pair of ids.  The distinct pairs are numbered by a minimal perfect hash,
 that every task adds its counts to a plain vector and the vectors are summed in a
 tree.  A second pass aligns each document again and looks its pairs up.
 
-One table of counts holds at most TABLE_PAIRS pairs and those of one more B id, and
-only one is in memory at a time.  With more pairs, documents are read once for each table.
+Texts are encoded once; both passes read the stored token ids.  One table of counts holds
+at most TABLE_PAIRS pairs and those of one more B id, and only one is in memory at a time.  With more
+pairs, the tokens are read once for each table.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from seqroll.llm.staging import stored
 from seqroll.sources.tables import table_path
 
 TABLE_PAIRS = 1 << 22
-# Links that a task gathers before it counts them.
-LINKS_AT_ONCE = 1 << 22
+# Tokens, or links between them, that a task gathers before it passes them on.
+TOKENS_AT_ONCE = 1 << 22
 # How byte-level vocabularies of this kind cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -55,21 +56,6 @@ def byte_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
 
 
-@dataclass
-class Aligned:
-    """The tokens of one text and, for each link in the order of the text, its A and B token."""
-
-    a: np.ndarray
-    b: np.ndarray
-    a_ends: np.ndarray
-    b_ends: np.ndarray
-
-    def links(self) -> tuple[np.ndarray, np.ndarray]:
-        # Between two neighbouring token ends lies exactly one link.
-        ends = np.union1d(self.a_ends, self.b_ends)
-        return self.a[np.searchsorted(self.a_ends, ends)], self.b[np.searchsorted(self.b_ends, ends)]
-
-
 @dataclass
 class TokenizerPair:
     """Both tokenizers as data, so that tasks need no files."""
@@ -77,52 +63,93 @@ class TokenizerPair:
     vocabulary: dict[bytes, int]
     pieces: bytes
 
-    def __post_init__(self):
-        self.a_size = max(self.vocabulary.values()) + 1
-
-    def aligner(self) -> Aligner:
-        return Aligner(self)
-
-
-class Aligner:
-    def __init__(self, pair: TokenizerPair):
-        self.a = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=pair.vocabulary, special_tokens={})
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pair.pieces)
-        self.a_bytes = [b""] * pair.a_size
-        for token, i in pair.vocabulary.items():
-            self.a_bytes[i] = token
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
-                        for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-        self.a_lengths, self.b_lengths = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
-        # Token ids as text, followed by the sign for a token within a group or by that for its last one.
-        self.names = [f"{i}{sign}" for size, signs in ((len(self.a_bytes), ",|"), (len(self.b_bytes), ",;"))
-                      for sign in signs for i in range(size)]
-
-    def __call__(self, text: bytes) -> Aligned | None:
-        """None for an empty text and for one that the tokens do not give back byte for byte."""
-        try:
-            plain = text.decode()
-        except UnicodeDecodeError:
-            return None
-        if not text:
-            return None
-        a, b = self.a.encode_ordinary(" " + plain), self.b.encode(plain)
-        whole = b" " + text
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
-            return None
-        a, b = np.array(a), np.array(b)
-        return Aligned(a, b, np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
-
-    def written(self, found: Aligned) -> tuple[int, str]:
-        """The number of groups, which end where an A and a B token end together, and the groups as text."""
-        ends = np.intersect1d(found.a_ends, found.b_ends, assume_unique=True)
-        a_group, b_group = np.searchsorted(ends, found.a_ends), np.searchsorted(ends, found.b_ends)
-        names = np.empty(len(found.a) + len(found.b), np.int64)
-        a_last, b_last = ends[a_group] == found.a_ends, ends[b_group] == found.b_ends
-        names[np.arange(len(found.a)) + np.searchsorted(b_group, a_group)] = found.a + a_last * len(self.a_bytes)
-        names[np.arange(len(found.b)) + np.searchsorted(a_group, b_group, "right")] = (
-            found.b + b_last * len(self.b_bytes) + 2 * len(self.a_bytes))
-        return len(ends), "".join(map(self.names.__getitem__, names.tolist()))[:-1]
+    def tokens(self) -> tuple[list[bytes], list[bytes]]:
+        """The bytes of each A and each B id; a piece marks a blank by U+2581, and a byte by its number."""
+        a = [b""] * (max(self.vocabulary.values()) + 1)
+        for token, i in self.vocabulary.items():
+            a[i] = token
+        model = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
+        b = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
+        return a, b
+
+
+def encode_documents(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """doc_id and the ids `a` and `b` of each text with a blank put before it.
+
+    Both are empty for a null or empty text and for one that either tokenizer does not give back byte for byte.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a_bytes, b_bytes = tokenizers.tokens()
+        a_model = tiktoken.Encoding("a", pat_str=WORDS, mergeable_ranks=tokenizers.vocabulary, special_tokens={})
+        b_model = sentencepiece.SentencePieceProcessor(model_proto=tokenizers.pieces)
+
+        def ids(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+            plain, whole = text.decode("utf-8", "replace"), b" " + text
+            a, b = a_model.encode_ordinary(" " + plain), b_model.encode(plain)
+            if not text or not whole == b"".join(map(a_bytes.__getitem__, a)) == b"".join(map(b_bytes.__getitem__, b)):
+                a, b = [], []
+            return np.array(a, np.int32), np.array(b, np.int32)
+
+        for batch in batches:
+            first, a, b, size = 0, [], [], 0
+            for k, text in enumerate(texts(batch["text"]), 1):
+                for found, new in zip((a, b), ids(text), strict=True):
+                    found.append(new)
+                    size += len(new)
+                if size > TOKENS_AT_ONCE or k == batch.num_rows:
+                    yield pa.RecordBatch.from_pydict({
+                        "doc_id": batch["doc_id"].slice(first, k - first),
+                        "a": pa.array(a, pa.list_(pa.int32())), "b": pa.array(b, pa.list_(pa.int32()))})
+                    first, a, b, size = k, [], [], 0
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, a array<int>, b array<int>")
+
+
+class Alignment:
+    """Where the A and B tokens of one text end, and so which of them are linked."""
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray):
+        self.a, self.b = a, b
+        a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
+        ends = np.zeros(a_ends[-1] + 1 if len(a) else 0, np.int8)       # 1: an A token ends here, 2: a B token, 3: both
+        ends[a_ends] = 1
+        ends[b_ends] += 2
+        self.a_last, self.b_last = ends[a_ends] == 3, ends[b_ends] == 3
+        self.ends = ends[ends > 0]
+
+    def pairs(self, a_size: int) -> np.ndarray:
+        """B id times `a_size` plus A id for each link; one lies before each end."""
+        a_ends, b_ends = self.ends & 1, self.ends >> 1
+        a, b = (np.cumsum(x, dtype=np.int64) - x for x in (a_ends, b_ends))
+        return self.b[b].astype(np.int64) * a_size + self.a[a]
+
+    def groups(self, names: list[str], a_size: int, b_size: int) -> str:
+        """The tokens by groups that cover the same bytes.
+
+        `names` holds all A ids followed by a comma, then by a bar, and all B ids followed by a comma, then by a semicolon.
+        """
+        a_group, b_group = np.cumsum(self.a_last) - self.a_last, np.cumsum(self.b_last) - self.b_last
+        a_until, b_until = (np.append(0, np.flatnonzero(last) + 1) for last in (self.a_last, self.b_last))
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        order[np.arange(len(self.a)) + b_until[a_group]] = self.a + a_size * self.a_last
+        order[np.arange(len(self.b)) + a_until[b_group + 1]] = self.b + b_size * self.b_last + 2 * a_size
+        return "".join(map(names.__getitem__, order.tolist()))[:-1]
+
+
+class _Aligner:
+    """Aligns the rows of stored tokens."""
+
+    def __init__(self, tokenizers: TokenizerPair):
+        self.lengths = [np.array([len(token) for token in side]) for side in tokenizers.tokens()]
+        self.a_size, self.b_size = map(len, self.lengths)
+
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[Alignment]:
+        a, b = ((batch[side].values.to_numpy(), batch[side].offsets.to_numpy()) for side in "ab")
+        for k in range(batch.num_rows):
+            yield Alignment(*(ids[at[k]:at[k + 1]] for ids, at in (a, b)), *self.lengths)
 
 
 class PairCounts:
@@ -147,17 +174,14 @@ class PairCounts:
         """How many of the pairs are the best of their B id, and the sum of all counts; other tables' pairs give 0."""
         if not len(self.pairs):
             return 0, 0
+        pairs, times = np.unique(pairs, return_counts=True)
         places = self.number(pairs)
-        places = places[self.pairs[places] == pairs]
-        return int(self.best[places].sum()), int(self.counts[places].sum())
-
-
-def _pairs(found: Aligned, a_size: int) -> np.ndarray:
-    a, b = found.links()
-    return b * a_size + a
+        known = self.pairs[places] == pairs
+        places, times = places[known], times[known]
+        return int(times[self.best[places]].sum()), int(times @ self.counts[places])
 
 
-def count_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+def count_pairs(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """(pair, n): links by pair (B id times the size of A plus A id); a pair has a row from each task that met it."""
 
     def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -165,17 +189,17 @@ def count_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         return pa.RecordBatch.from_pydict({"pair": pairs, "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, parts, size = tokenizers.aligner(), [], 0
+        align, parts, size = _Aligner(tokenizers), [], 0
         for batch in batches:
-            for found in filter(None, map(align, texts(batch["text"]))):
-                parts.append(_pairs(found, tokenizers.a_size))
+            for found in align(batch):
+                parts.append(found.pairs(align.a_size))
                 size += len(parts[-1])
-                if size > LINKS_AT_ONCE:
+                if size > TOKENS_AT_ONCE:
                     yield counted(parts)
                     parts, size = [], 0
         yield counted(parts)
 
-    return docs.select("text").mapInArrow(count, "pair long, n long")
+    return tokens.select("a", "b").mapInArrow(count, "pair long, n long")
 
 
 def _summed(counted: DataFrame, table: PairCounts) -> np.ndarray:
@@ -216,36 +240,47 @@ def align_documents(docs: DataFrame, tokenizers: TokenizerPair, table_pairs: int
     no tokens: zeros and an empty alignment.  Rows that repeat a text or an id count each time, and an empty
     table stays empty.  A text is encoded whole, in memory proportional to its length.  Other columns are left out.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, text string, {', '.join(f'{c} long' for c in COUNTS)}, alignment string"
-
-    def described(table: PairCounts, more: bool):
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            align = tokenizers.aligner()
-            for batch in batches:
-                rows = {name: [] for name in (*COUNTS, "alignment")}
-                for text, n_best, count_sum in zip(texts(batch["text"]), batch["n_best"].to_pylist(),
-                                                   batch["count_sum"].to_pylist(), strict=True):
-                    values = (0,) * len(COUNTS) + ("",)
-                    if found := align(text):
-                        pairs = _pairs(found, tokenizers.a_size)
-                        best, total = table.look_up(pairs)
-                        n_groups, written = (0, "") if more else align.written(found)
-                        values = (len(found.a), len(found.b), n_groups, len(pairs), n_best + best, count_sum + total, written)
-                    for name, value in zip(rows, values, strict=True):
-                        rows[name].append(value)
-                kept = batch["text"] if more else pa.nulls(batch.num_rows, pa.string())
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text": kept} | rows)
-
-        return describe
-
-    rows = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
-    tables = pair_tables(stored(count_pairs(docs, tokenizers), "token-links"), tokenizers.a_size, table_pairs)
+    tokens = stored(encode_documents(docs, tokenizers), "tokens")
+    a_size = len(tokenizers.tokens()[0])
+    tables = pair_tables(stored(count_pairs(tokens, tokenizers), "token-links"), a_size, table_pairs)
+    rows = tokens.select("*", F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"))
     table = next(tables)
     while following := next(tables, None):
-        rows = stored(rows.mapInArrow(described(table, True), columns), "token-counts").select("doc_id", "text", "n_best", "count_sum")
-        table = following
-    return rows.mapInArrow(described(table, False), columns).drop("text")
+        rows, table = stored(_add_counts(rows, table, tokenizers), "token-counts"), following
+    return _describe(rows, table, tokenizers)
+
+
+def _add_counts(rows: DataFrame, table: PairCounts, tokenizers: TokenizerPair) -> DataFrame:
+    """`rows` with what the table holds of their pairs added to n_best and count_sum."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        align = _Aligner(tokenizers)
+        for batch in batches:
+            found = np.array([table.look_up(x.pairs(align.a_size)) for x in align(batch)], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("doc_id", "a", "b")} | {
+                c: batch[c].to_numpy() + found[:, k] for k, c in enumerate(("n_best", "count_sum"))})
+
+    return rows.mapInArrow(add, rows.schema)
+
+
+def _describe(rows: DataFrame, table: PairCounts, tokenizers: TokenizerPair) -> DataFrame:
+    """The result of `align_documents`, with the counts of the last table added."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        align = _Aligner(tokenizers)
+        names = [f"{i}{sign}" for size, signs in ((align.a_size, ",|"), (align.b_size, ",;")) for sign in signs for i in range(size)]
+        for batch in batches:
+            counts, written = [], []
+            for found in align(batch):
+                pairs = found.pairs(align.a_size)
+                counts.append((len(found.a), len(found.b), int(found.a_last.sum()), len(pairs), *table.look_up(pairs)))
+                written.append(found.groups(names, align.a_size, align.b_size))
+            counts = np.array(counts, np.int64).reshape(-1, len(COUNTS))
+            for k, column in enumerate(COUNTS[-2:], len(COUNTS) - 2):
+                counts[:, k] += batch[column].to_numpy()
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | {c: counts[:, k] for k, c in enumerate(COUNTS)}
+                                             | {"alignment": pa.array(written, pa.string())})
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(describe, f"doc_id {kind}, {', '.join(f'{c} long' for c in COUNTS)}, alignment string")
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
