@@ -60,6 +60,11 @@ def _sub_second_micros(c: Column) -> Column:
     return F.date_format(c, "SSSSSS").cast("bigint")
 
 
+def ntz_day(micros) -> Column:
+    """The UTC calendar day of epoch microseconds, as the TIMESTAMP_NTZ of its midnight."""
+    return F.date_from_unix_date(F.floor(_col(micros) / MICROS_PER_DAY).cast("int")).cast("timestamp_ntz")
+
+
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal built from a naive datetime's fields (no time zone involved).
 

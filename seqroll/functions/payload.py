@@ -91,3 +91,20 @@ def user_id_state(value) -> Column:
     return (F.when(is_absent(value), F.lit("absent"))
             .when(user_id_value(value).isNotNull(), F.lit("ok"))
             .otherwise(F.lit("bad")))
+
+
+def without_fields(data, names) -> Column:
+    """The JSON object without the named top-level fields, as compact JSON text; '{}' for any text that is no object.
+
+    Of a repeated key the last value stays.  Numbers keep their value up to 38 digits.
+    """
+    parsed = F.from_json(_enclosed(data), "array<map<string, variant>>", _STRICT)
+    fields = F.map_entries(F.when(F.size(parsed) == 2, F.get(parsed, F.lit(0))))
+    keys = F.transform(fields, lambda field: field["key"])
+    kept = F.filter(fields, lambda field, k: ~field["key"].isin(*names) & ~F.array_contains(
+        F.slice(keys, k + 2, F.size(keys)), field["key"]))
+    # A JSON null is a null value of the map, which to_json would leave out.
+    text = F.transform(kept, lambda field: F.concat(
+        F.regexp_extract(F.to_json(F.array(field["key"])), r"(?s)\A\[(.*)\]\z", 1), F.lit(":"),
+        F.coalesce(F.to_json(field["value"]), F.lit("null"))))
+    return F.coalesce(F.concat(F.lit("{"), F.array_join(text, ","), F.lit("}")), F.lit("{}"))

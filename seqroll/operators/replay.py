@@ -1,66 +1,101 @@
-"""Ordered per-key reduce: fold a key's events, in sequence order, into its state.
+"""Fold a log's events, in order, through handlers of the user's own into a keyed table.
 
-Two forms, for two kinds of handler:
+A handler gets the current row of the event's key, or None, and the event, and
+returns what to do: `Insert` a row, `Update` columns of it, or None for nothing.  Inserting over a row that exists is a
+conflict, after which the key is left alone; updating a missing row does nothing.
 
-* `fold_with_columns` takes the handler as a Column lambda and runs it with
-  the higher-order `aggregate` function over the key's events sorted by
-  sequence, entirely in the JVM.
-* `fold_with_pandas` takes an arbitrary Python handler and runs it per key
-  with `cogroup(...).applyInPandas`, the events and the key's prior state
-  arriving together as Arrow batches.
+A handler touches only the row of its own key, so keys are folded in parallel.  Events are sorted by key and
+sequence within partitions and pass through one at a time, with one row
+in memory, so that a key may have any number of them.
 
-Because a handler may touch only its own key's state, keys fold in
-parallel; only the order within a key matters.  Both forms hold one key's
-events in memory at once, so bound a hot key's range (run size) when using
-them; the built-in status fold in `lifecycle` needs neither.
+`fold_with_columns` is for handlers that can be written as a Column expression: it needs no
+Python workers, but holds the events of one key in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
+ROWS_AT_ONCE = 10_000
 
-def fold_with_columns(events: DataFrame, key: str, order: str, fields: Sequence[str], init: Column,
-                      step: Callable[[Column, Column], Column], prior: DataFrame | None = None,
-                      state_col: str = "state") -> DataFrame:
-    """(key, state) for every key in `events`.
 
-    `step(acc, e)` returns the new state from the state so far and one
-    event struct with `order` and `fields`.  A key's starting state is its
-    `state_col` in `prior` when present, else `init`.
+@dataclass(frozen=True)
+class Insert:
+    values: dict
+
+
+@dataclass(frozen=True)
+class Update:
+    values: dict
+
+
+Handler = Callable[[dict | None, dict], Insert | Update | None]
+
+
+def folded_schema(row: T.StructType, key: str) -> T.StructType:
+    """The key and columns of a row, the last event that inserted or set something, and the event that conflicts."""
+    return T.StructType([T.StructField(key, T.LongType()), *row.fields, T.StructField("last_id", T.LongType()),
+                         T.StructField("conflict_id", T.LongType())])
+
+
+def fold_rows(events: DataFrame, handlers: Mapping[str, Handler], row: T.StructType, key: str, order: str,
+              prior: DataFrame | None = None, kind: str = "event_type") -> DataFrame:
+    """The rows, by `folded_schema`, of all keys in `events` that have or had one.
+
+    `handlers` names the handler for each value of the column `kind`; events of other kinds are passed over, as are
+    those without a key.  `prior` holds earlier rows by the same schema.  A key in conflict has nulls for its row.
     """
-    sorted_events = F.array_sort(F.collect_list(F.struct(F.col(order), *[F.col(f) for f in fields])))
-    grouped = events.groupBy(key).agg(sorted_events.alias("_events"))
+    schema, names = folded_schema(row, key), row.fieldNames()
+    known = events.where(F.col(kind).isin(*handlers) & F.col(key).isNotNull())
+    stream = known.select(key, F.col(order).alias("_order"), F.struct("*").alias("_event"))
     if prior is not None:
-        grouped = grouped.join(prior.select(key, F.col(state_col).alias("_prior")), key, "left")
-        start = F.coalesce(F.col("_prior"), init)
-    else:
-        start = init
-    return grouped.select(key, F.aggregate("_events", start, step).alias(state_col))
+        touched = prior.join(known.select(key).distinct(), key, "left_semi")
+        stream = stream.unionByName(touched.select(key, F.struct(*schema.fieldNames()).alias("_row")), allowMissingColumns=True)
+    stream = stream.repartition(key).sortWithinPartitions(key, F.col("_order").asc_nulls_first())
 
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow, done, state = to_arrow_schema(schema), [], None
+        for batch in batches:
+            for record in batch.to_pylist():
+                if state is None or state[key] != record[key]:
+                    if state and (state["last_id"] is not None or state["conflict_id"] is not None):
+                        done.append(state)
+                    state = dict.fromkeys(schema.fieldNames()) | {key: record[key]}
+                if record.get("_row"):
+                    state = record["_row"]
+                elif state["conflict_id"] is None:
+                    _apply(state, record["_event"])
+            if len(done) >= ROWS_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(done, arrow)
+                done = []
+        if state and (state["last_id"] is not None or state["conflict_id"] is not None):
+            done.append(state)
+        yield pa.RecordBatch.from_pylist(done, arrow)
 
-def fold_with_pandas(events: DataFrame, prior: DataFrame, key: str, order: str,
-                     handler: Callable[[dict | None, dict], dict | None], state_schema: T.StructType) -> DataFrame:
-    """Rows of `state_schema` (which includes `key`) after folding each key's events with `handler`.
+    def _apply(state: dict, event: dict) -> None:
+        exists = state["last_id"] is not None
+        change = handlers[event[kind]]({name: state[name] for name in names} if exists else None, event)
+        if isinstance(change, Insert) and exists:
+            state.update(dict.fromkeys(names), last_id=None, conflict_id=event[order])
+        elif isinstance(change, Insert) or change is not None and exists:
+            state.update(change.values, last_id=event[order])
+
+    return stream.mapInArrow(fold, schema)
 
-    `handler(state, event)` gets the current state as a dict (None when the
-    key has no row) and one event as a dict, and returns the new state or
-    None for "no row".  Keys without events keep their prior rows and are
-    not returned.
-    """
-    names = state_schema.fieldNames()
 
-    def per_key(evs: pd.DataFrame, before: pd.DataFrame) -> pd.DataFrame:
-        if evs.empty:
-            return pd.DataFrame(columns=names)
-        state = before.iloc[0].to_dict() if len(before) else None
-        for event in evs.sort_values(order).to_dict("records"):
-            state = handler(state, event)
-        return pd.DataFrame([state], columns=names) if state is not None else pd.DataFrame(columns=names)
+def fold_with_columns(events: DataFrame, key: str, order: str, fields: Sequence[str], init: Column,
+                      step: Callable[[Column, Column], Column]) -> DataFrame:
+    """(key, state) for every key in `events`.
 
-    return events.groupBy(key).cogroup(prior.groupBy(key)).applyInPandas(per_key, state_schema)
+    `step(acc, e)` returns the new state from the state so far and one
+    event struct with `order` and `fields`.
+    """
+    sorted_events = F.array_sort(F.collect_list(F.struct(F.col(order), *[F.col(f) for f in fields])))
+    return events.groupBy(key).agg(sorted_events.alias("_events")).select(key, F.aggregate("_events", init, step).alias("state"))

@@ -16,9 +16,9 @@ from seqroll.operators.dedupe import first_occurrences
 from seqroll.operators.sequence import Scan, next_value, prefix_scan
 from seqroll.plans import events as E
 from seqroll.session import work_root
-from seqroll.sources.logs import SegmentLog, range_scan
+from seqroll.sources.logs import compact, range_scan
 from seqroll.sources.schemas import STORE_EVENTS
-from seqroll.sources.tables import read_table, table_path
+from seqroll.sources.tables import read_table
 
 ALL_COLUMNS = STORE_EVENTS.fieldNames()
 
@@ -288,17 +288,17 @@ def gaps(log: DataFrame, holds: DataFrame) -> DataFrame:
               .join(ids, "n", "left_anti"))
     ends = (ids.select((F.col("n") - 1).alias("n")).where(F.col("n") >= F.lit(lo))
             .join(ids, "n", "left_anti"))
-    # Starts and ends interleave: s1 <= e1 < s2 <= e2 ...; ordering by 2n (+1 for ends)
-    # makes each start's successor its own end.
-    marks = (starts.select((F.col("n") * 2).alias("_o"), F.lit(True).alias("_start"))
-             .unionByName(ends.select((F.col("n") * 2 + 1).alias("_o"), F.lit(False).alias("_start"))))
+    # Starts and ends interleave: s1 <= e1 < s2 <= e2 ...; ordering by 2n (+1 for ends), counted from
+    # the first id so that it fits a bigint, makes each start's successor its own end.
+    marks = (starts.select(((F.col("n") - lo) * 2).alias("_o"), F.lit(True).alias("_start"))
+             .unionByName(ends.select(((F.col("n") - lo) * 2 + 1).alias("_o"), F.lit(False).alias("_start"))))
     paired = next_value(marks, "_o", "_next").where(F.col("_start")).select(
-        (F.col("_o") / 2).cast("long").alias("gap_lo"), ((F.col("_next") - 1) / 2).cast("long").alias("gap_hi"))
+        F.expr(f"_o div 2 + {lo}L").alias("gap_lo"), F.expr(f"_next div 2 + {lo}L").alias("gap_hi"))
 
     cur = current_holds(holds).join(ids, F.col("id") == F.col("n"), "left_anti")
-    located = (paired.select((F.col("gap_lo") * 2).alias("_o"), F.col("gap_lo").alias("_g"),
+    located = (paired.select(((F.col("gap_lo") - lo) * 2).alias("_o"), F.col("gap_lo").alias("_g"),
                              F.lit(None).cast("string").alias("state"))
-               .unionByName(cur.select((F.col("id") * 2 + 1).alias("_o"), F.lit(None).cast("long").alias("_g"),
+               .unionByName(cur.where(F.col("id") >= lo).select(((F.col("id") - lo) * 2 + 1).alias("_o"), F.lit(None).cast("long").alias("_g"),
                                        "state")))
     owner = prefix_scan(located, "_o", [Scan("_gap", "max", "_g", inclusive=True)])
     notes = (owner.where(F.col("state").isNotNull() & F.col("_gap").isNotNull())
@@ -342,6 +342,4 @@ def sequence_range_scan(spark: SparkSession, folder: str, lo: int | None = None,
 
 def compact_log(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store log clustered by id into a new generation; returns its rows."""
-    log = SegmentLog(spark, work_root(spark, "store_log"), STORE_EVENTS, "id",
-                     base_paths=(table_path(folder, "store_events"),))
-    return log.compact()
+    return compact(read_table(spark, folder, "store_events"), "id", work_root(spark, "store_log"))

@@ -58,7 +58,7 @@ def _reasons(*pairs: tuple[Column, str]) -> Column:
 
 
 def registrations(events: DataFrame) -> DataFrame:
-    """Registration events with (id, minute, source, user_id, reasons).
+    """Registration events with (id, event_id, minute, source, user_id, created_at, reasons).
 
     `reasons` lists why a row is invalid ('bad_json', 'bad_user_id',
     'no_source'); it is empty for a valid row.  A missing or JSON-null
@@ -77,7 +77,7 @@ def registrations(events: DataFrame) -> DataFrame:
         "id", "event_id",
         ntz_minute("created_at").alias("minute"),
         F.when(F.col("json_ok"), P.scalar_text(src)).alias("source"),
-        F.when(F.col("json_ok"), P.user_id_value(uid)).alias("user_id"),
+        F.when(F.col("json_ok"), P.user_id_value(uid)).alias("user_id"), "created_at",
         reasons.alias("reasons"))
 
 

@@ -1,16 +1,8 @@
-"""Sequence jobs: a transform of each new id range, declared once, with its sink beside it.
-
-A job names a source log, its sequence column and a command.  The command
-is either SQL text that reads the log as `{source}` and the range bounds as
-the named parameters `:lo` and `:hi`, or a Python function from the range's
-rows to the delta.  The sink says how the delta meets the stored model:
-`AdditiveSink` adds a value column to the stored value of the same key;
-`ReplaceSink` gives the delta keys new rows computed from their stored
-rows.  `run_job` takes the range after the cursor, runs the command, merges,
-and commits the changed rows with the new cursor.
-
-The bounds are bound as literals, so `WHERE id BETWEEN :lo AND :hi` reaches
-the Parquet scan like any other range filter.
+"""Rollups defined by the user's own SQL, run once for each new range of sequence numbers.
+
+The query reads the rows of one range as `{source}`; the bounds are also there as `:lo` and `:hi`.
+What it returns for a key is added to what earlier ranges left, so every column
+that is no key must be one that can be added up: counts and sums.
 """
 
 from __future__ import annotations
@@ -18,75 +10,83 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqroll.operators.merge import additive_merge
+from seqroll.session import work_root
+from seqroll.sources.logs import range_scan
 from seqroll.sources.store import RunStore
+from seqroll.sources.tables import read_table
+
+HOURLY_RESPONSE_TIMES = """
+SELECT timestamp_seconds(unix_seconds(event_time) - pmod(unix_seconds(event_time), 3600)) AS hour,
+       count(*) AS views,
+       count_if(response_time BETWEEN 0 AND 3600 AND NOT isnan(response_time)) AS timed,
+       sum(CASE WHEN response_time BETWEEN 0 AND 3600 AND NOT isnan(response_time) THEN response_time ELSE 0D END) AS seconds
+FROM {source}
+GROUP BY 1
+"""
 
 
 @dataclass
-class AdditiveSink:
-    """New value = stored + delta for matched keys (NULL stays NULL), the delta for new keys."""
-
-    keys: Sequence[str]
-    value: str
-    value_type: str = "bigint"
-
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-        if stored is None:
-            return delta.withColumn(self.value, F.col(self.value).cast(self.value_type))
-        return additive_merge(stored, delta, self.keys, self.value, as_type=self.value_type)
-
-
-@dataclass
-class ReplaceSink:
-    """New rows for the delta's keys from `combine(delta, stored rows of those keys or None)`."""
+class RangeRollup:
+    """A rollup over a log with the sequence column `seq`: an SQL query, or a function of the range's rows, and its keys."""
 
-    keys: Sequence[str]
-    combine: Callable[[DataFrame, DataFrame | None], DataFrame]
-
-    def merge(self, stored: DataFrame | None, delta: DataFrame) -> DataFrame:
-        if stored is None:
-            return self.combine(delta, None)
-        touched = stored.join(delta.select(*self.keys).distinct(), list(self.keys), "left_semi")
-        return self.combine(delta, touched)
-
-
-@dataclass
-class SequenceJob:
     name: str
     seq: str
-    command: str | Callable[[DataFrame], DataFrame]
-    sink: AdditiveSink | ReplaceSink
+    query: str | Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
     params: dict = field(default_factory=dict)
 
-    def delta(self, source: DataFrame, lo: int, hi: int) -> DataFrame:
-        if callable(self.command):
-            return self.command(source.where(F.col(self.seq).between(F.lit(lo), F.lit(hi))))
-        view = f"seqroll_source_{self.name}".replace("-", "_")
-        source.createOrReplaceTempView(view)
-        return source.sparkSession.sql(self.command.format(source=view), args={"lo": lo, "hi": hi, **self.params})
+    def delta(self, log: DataFrame, lo: int, hi: int) -> DataFrame:
+        """What the query makes of one range, both ends included; rows that share a sequence number are seen once."""
+        rows = range_scan(log, lo, hi, self.seq).dropDuplicates([self.seq])
+        if callable(self.query):
+            return self.query(rows)
+        return log.sparkSession.sql(self.query, args={"lo": lo, "hi": hi, **self.params}, source=rows)
+
+    def store(self, log: DataFrame, root: str) -> RunStore:
+        """The rollup's table below `root`, with the columns that the query returns."""
+        return RunStore(log.sparkSession, root, self.name, self.delta(log, 0, 0).schema, self.keys)
+
 
+def run_rollup(job: RangeRollup, store: RunStore, log: DataFrame, upto: int | None = None) -> int | None:
+    """Add the rows after the store's cursor (up to `upto`) as one run; returns its number, None if there are none.
 
-def run_job(job: SequenceJob, store: RunStore, source: DataFrame, upto: int | None = None,
-            compact_after_runs: int = 32) -> int | None:
-    """Apply the rows after the store's cursor (up to `upto`) as one run; returns its number."""
-    state = store.state()
-    seq = F.col(job.seq)
-    pending = source if state.cursor is None else source.where(seq > F.lit(state.cursor))
+    Rows and cursor are committed together; if the query fails, both stay as they were.
+    Results with a null in their key are set aside (`store.read_side("null_keys", store.schema)`).
+    """
+    cursor, seq = store.cursor(), F.col(job.seq)
+    pending = log if cursor is None else log.where(seq > F.lit(cursor))
     if upto is not None:
         pending = pending.where(seq <= F.lit(upto))
-    lo_hi = pending.agg(F.min(seq), F.max(seq)).first()
-    if lo_hi[1] is None:
+    lo, hi = pending.agg(F.min(seq), F.max(seq)).first()
+    if hi is None:
         return None
-    lo = lo_hi[0] if state.cursor is None else state.cursor + 1
-    hi = lo_hi[1]
-    delta = job.delta(source, lo, hi)
-    stored = store.read(state) if state.live_runs else None
-    changed = job.sink.merge(stored, delta)
-    run = state.next_run
-    store.stage(run, changed)
-    store.commit(run, lo, hi, kind="delta" if state.live_runs else "full")
-    store.compact(compact_after_runs)
-    return run
+    lo = lo if cursor is None else cursor + 1
+    # Few rows for each range: one pass over the log serves both outputs.
+    delta = job.delta(log, lo, hi).persist()
+    try:
+        keyed = delta.dropna(subset=list(job.keys))
+        store.write_side("null_keys", delta.exceptAll(keyed))
+        values = [f for f in store.schema.fields if f.name not in job.keys]
+        if store.state().live_runs:
+            keyed = additive_merge(store.read(), keyed, job.keys, [f.name for f in values])
+        return store.commit(keyed.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in values}), lo, hi)
+    finally:
+        delta.unpersist()
+
+
+def custom_range_rollup(spark: SparkSession, folder: str, query: str = HOURLY_RESPONSE_TIMES, keys: Sequence[str] = ("hour",),
+                        cuts: Sequence[int] = ()) -> DataFrame:
+    """A rollup of the view log by the user's own SQL, from an empty table; by default response times by hour.
+
+    `cuts` are the event_ids at which runs end before the last one; they do not change the result.
+    """
+    log = read_table(spark, folder, "view_events")
+    job = RangeRollup("custom_rollup", "event_id", query, keys)
+    store = job.store(log, work_root(spark, job.name))
+    for upto in (*cuts, None):
+        run_rollup(job, store, log, upto)
+    return store.read()

@@ -27,11 +27,10 @@ from seqroll.plans.users import user_status_projection
 from seqroll.session import work_root
 from seqroll.sources.schemas import REGISTRATION_ROLLUP
 from seqroll.sources.store import RunStore
-from seqroll.sources.tables import read_table, table_path
+from seqroll.sources.tables import committed_cursor, read_table
 
 PIPELINE = "registrations"
 KEYS = ["minute", "source"]
-COMPACT_AFTER_RUNS = 32
 QUARANTINE = T.StructType([T.StructField("id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
@@ -55,13 +54,15 @@ def checked_total(total: Column) -> Column:
 
 
 def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None,
-                      on_invalid: str = "quarantine") -> int | None:
+                      on_invalid: str = "quarantine", settled: bool = False) -> int | None:
     """Apply the store events after the cursor (up to `upto`) as one run; returns the run number.
 
     Invalid registrations are quarantined with their reasons, or, with
     on_invalid='fail', fail the run before anything is committed.  If a new
-    total would overflow, the write fails before the marker, so the model
-    and cursor stay as they were.
+    total would overflow, the write fails, and the model and cursor stay as
+    they were.
+    With `settled`, all numbers up to `upto` are known to be final, and the
+    cursor moves there even if the last of them hold no row.
     """
     state = store.state()
     ids = F.col("id")
@@ -73,7 +74,7 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None,
     if stats["hi"] is None:
         return None
     lo = stats["lo"] if state.cursor is None else state.cursor + 1
-    hi = stats["hi"]
+    hi = upto if settled else stats["hi"]
     if state.cursor is None:
         events = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), [E.REGISTERED],
                                  collapse_copies=False)
@@ -88,26 +89,18 @@ def run_registrations(store: RunStore, log: DataFrame, upto: int | None = None,
         counts = registration_counts(regs)
         if state.live_runs:
             # Only minutes the range touches can change; the bounds reach the Parquet scan.
-            stored = store.read(state).where(F.col("minute").between(
+            stored = store.read().where(F.col("minute").between(
                 ntz_literal(stats["t0"].replace(second=0, microsecond=0)), ntz_literal(stats["t1"])))
-            changed = additive_merge(stored, counts, KEYS, "total", as_type="bigint")
-            kind = "delta"
-        else:
-            changed, kind = counts, "full"
-        changed = changed.withColumn("total", checked_total(F.col("total")))
-        run = state.next_run
+            counts = additive_merge(stored, counts, KEYS, "total", as_type="bigint")
+        store.write_side("quarantine", E.quarantine_rows(regs))
         try:
-            store.stage(run, changed)
+            return store.commit(counts.withColumn("total", checked_total(F.col("total"))), lo, hi)
         except (Py4JJavaError, PySparkException) as err:
             if "32-bit range" in str(err):
                 raise ConstraintViolation(f"registrations run {lo}..{hi}: a total would overflow") from err
             raise
-        store.stage_side("quarantine", run, E.quarantine_rows(regs))
     finally:
         regs.unpersist()
-    store.commit(run, lo, hi, kind=kind)
-    store.compact(COMPACT_AFTER_RUNS)
-    return run
 
 
 def registration_rows(log: DataFrame) -> DataFrame:
@@ -153,7 +146,7 @@ def registration_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def registrations_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored model after its last committed run; returns the whole new model."""
     store = registration_store(spark, work_root(spark, PIPELINE))
-    store.import_history(read_table(spark, folder, "run_marks"), table_path(folder, "registration_rollup"))
+    store.commit(read_table(spark, folder, "registration_rollup"), None, committed_cursor(spark, folder, PIPELINE), full=True)
     run_registrations(store, read_table(spark, folder, "store_events"))
     return store.read()
 
@@ -216,15 +209,10 @@ def approx_registrations(spark: SparkSession, folder: str, rsd: float = 0.01) ->
     return regs.groupBy(*KEYS).agg(F.approx_count_distinct("user_id", rsd).cast("int").alias("total"))
 
 
-def _cursor_of(run_marks: DataFrame, pipeline: str) -> int | None:
-    return (run_marks.where((F.col("pipeline") == pipeline) & F.col("committed_at").isNotNull())
-            .agg(F.max("hi")).first()[0])
-
-
 def registrations_asof(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
     """The model over ids up to `upto` (default: the committed cursor) as one range."""
     if upto is None:
-        upto = _cursor_of(read_table(spark, folder, "run_marks"), PIPELINE)
+        upto = committed_cursor(spark, folder, PIPELINE)
     log = read_table(spark, folder, "store_events")
     if upto is not None:
         log = log.where(F.col("id") <= F.lit(upto))

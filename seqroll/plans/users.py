@@ -19,11 +19,9 @@ from seqroll.operators.sequence import Scan, prefix_scan
 from seqroll.plans import events as E
 from seqroll.session import work_root
 from seqroll.sources.store import RunStore
-from seqroll.sources.schemas import USER_STATES
-from seqroll.sources.tables import read_table, table_path
+from seqroll.sources.tables import committed_cursor, read_table
 
 PIPELINE = "user_status"
-COMPACT_AFTER_RUNS = 32
 HANDLED = (E.REGISTERED, E.UNREGISTERED)
 CONFLICTS = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -60,8 +58,7 @@ def user_status_projection(log: DataFrame) -> DataFrame:
 
 
 def user_store(spark: SparkSession, root: str) -> RunStore:
-    """The projection's store; an adopted table of (id, status) rows starts as the base state."""
-    return RunStore(spark, root, PIPELINE, L.STATE, ["id"], adopted_schema=USER_STATES, adopt=L.seeded)
+    return RunStore(spark, root, PIPELINE, L.STATE, ["id"])
 
 
 def unhandled_types(events: DataFrame) -> DataFrame:
@@ -71,12 +68,14 @@ def unhandled_types(events: DataFrame) -> DataFrame:
 
 
 def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None,
-                    on_invalid: str = "quarantine") -> int | None:
+                    on_invalid: str = "quarantine", settled: bool = False) -> int | None:
     """Fold the lifecycle events after the cursor into the stored states as one run.
 
     Only users named in the range are read and written.  Side outputs:
     quarantined events, users that entered conflict, unhandled event types.
     With on_invalid='fail' an invalid event fails the run before anything is committed.
+    With `settled`, all numbers up to `upto` are known to be final, and the
+    cursor moves there even if the last of them hold no row.
     """
     state = store.state()
     ids = F.col("id")
@@ -87,7 +86,7 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None,
     if stats["hi"] is None:
         return None
     lo = stats["lo"] if state.cursor is None else state.cursor + 1
-    hi = stats["hi"]
+    hi = upto if settled else stats["hi"]
     if state.cursor is None:
         uniq = E.unique_events(log.where(ids.between(F.lit(lo), F.lit(hi))), HANDLED, collapse_copies=False)
     else:
@@ -98,28 +97,22 @@ def run_user_status(store: RunStore, log: DataFrame, upto: int | None = None,
     try:
         if on_invalid == "fail":
             E.refuse_invalid(typed, f"user status run {lo}..{hi}")
+        prior = None
         if state.live_runs:
             named = events.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("id")).distinct()
-            prior = store.read(state).join(named, "id", "left_semi")
-            changed = L.fold(events, prior)
-            kind = "delta"
-        else:
-            changed, kind = L.fold(events), "full"
-        changed = changed.where(F.col("status").isNotNull() | F.col("conflict_id").isNotNull()
-                                | F.col("base_status").isNotNull())
-        run = state.next_run
-        store.stage(run, changed)
-        staged = store.read_staged(run)
-        store.stage_side("quarantine", run, E.quarantine_rows(typed))
-        store.stage_side("conflicts", run, staged.where(F.col("conflict_id").between(F.lit(lo), F.lit(hi)))
+            prior = store.read().join(named, "id", "left_semi")
+        changed = L.fold(events, prior).where(F.col("status").isNotNull() | F.col("conflict_id").isNotNull()
+                                              | F.col("base_status").isNotNull()).persist()
+        store.write_side("quarantine", E.quarantine_rows(typed))
+        store.write_side("conflicts", changed.where(F.col("conflict_id").between(F.lit(lo), F.lit(hi)))
                          .select(F.col("id").alias("user_id"), "conflict_id"))
-        store.stage_side("unhandled", run, unhandled_types(log.where(ids.between(F.lit(lo), F.lit(hi)))))
+        store.write_side("unhandled", unhandled_types(log.where(ids.between(F.lit(lo), F.lit(hi)))))
+        run = store.commit(changed, lo, hi)
+        changed.unpersist()
+        return run
     finally:
         events.unpersist()
         typed.unpersist()
-    store.commit(run, lo, hi, kind=kind)
-    store.compact(COMPACT_AFTER_RUNS)
-    return run
 
 
 # ---------------------------------------------------------------- queries
@@ -135,7 +128,7 @@ def user_status_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def user_status_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored projection after its last committed run; returns the whole projection."""
     store = user_store(spark, work_root(spark, PIPELINE))
-    store.import_history(read_table(spark, folder, "run_marks"), table_path(folder, "user_states"))
+    store.commit(L.seeded(read_table(spark, folder, "user_states")), None, committed_cursor(spark, folder, PIPELINE), full=True)
     run_user_status(store, read_table(spark, folder, "store_events"))
     return L.public(store.read())
 
@@ -143,9 +136,7 @@ def user_status_increment(spark: SparkSession, folder: str) -> DataFrame:
 def user_status_asof(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
     """The projection over ids up to `upto` (default: the committed cursor)."""
     if upto is None:
-        marks = read_table(spark, folder, "run_marks")
-        upto = (marks.where((F.col("pipeline") == PIPELINE) & F.col("committed_at").isNotNull())
-                .agg(F.max("hi")).first()[0])
+        upto = committed_cursor(spark, folder, PIPELINE)
     log = read_table(spark, folder, "store_events")
     if upto is not None:
         log = log.where(F.col("id") <= F.lit(upto))

@@ -23,11 +23,10 @@ from seqroll.operators.sequence import Scan, prefix_scan
 from seqroll.session import work_root
 from seqroll.sources.schemas import VIEW_ROLLUP
 from seqroll.sources.store import RunStore
-from seqroll.sources.tables import read_table, table_path
+from seqroll.sources.tables import committed_cursor, read_table
 
 PIPELINE = "view_counts"
 KEYS = ["day", "user_id"]
-COMPACT_AFTER_RUNS = 32    # a model is read from at most this many runs
 QUARANTINE = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("rule", T.StringType()),
@@ -72,7 +71,7 @@ class RunResult:
 
 
 def run_view_counts(store: RunStore, log: DataFrame, upto: int | None = None,
-                    on_invalid: str = "quarantine") -> RunResult:
+                    on_invalid: str = "quarantine", settled: bool = False) -> RunResult:
     """Process the views added since the store's cursor as one run.
 
     The range is (cursor, max event_id] (capped at `upto`).  Its counts are
@@ -80,6 +79,8 @@ def run_view_counts(store: RunStore, log: DataFrame, upto: int | None = None,
     written.  Rows missing a time or user are written to the run's
     quarantine, or, with on_invalid='fail', fail the run before anything is
     committed.  An empty range commits nothing.
+    With `settled`, all numbers up to `upto` are known to be final, and the
+    cursor moves there even if the last of them hold no row.
     """
     state = store.state()
     ids = F.col("event_id")
@@ -92,7 +93,7 @@ def run_view_counts(store: RunStore, log: DataFrame, upto: int | None = None,
     if stats["hi"] is None:
         return RunResult(None, None, None)
     lo = stats["lo"] if state.cursor is None else state.cursor + 1
-    hi = stats["hi"]
+    hi = upto if settled else stats["hi"]
     delta = log.where(ids.between(F.lit(lo), F.lit(hi)))
 
     quarantine = view_violations(delta)
@@ -105,18 +106,10 @@ def run_view_counts(store: RunStore, log: DataFrame, upto: int | None = None,
         # Late rows reach back to old days; only days the range touches can change.
         first_day = F.timestamp_micros(F.lit(stats["t0"] - stats["t0"] % MICROS_PER_DAY))
         last_day = F.timestamp_micros(F.lit(stats["t1"] - stats["t1"] % MICROS_PER_DAY))
-        stored = store.read(state).where(F.col("day").between(first_day, last_day))
-        changed = additive_merge(stored, counts, KEYS, "count", as_type="bigint")
-        kind = "delta"
-    else:
-        changed = counts
-        kind = "delta" if state.live_runs else "full"
-    run = state.next_run
-    store.stage(run, changed.repartition(*KEYS) if kind == "delta" else changed)
-    store.stage_side("quarantine", run, quarantine)
-    store.commit(run, lo, hi, kind=kind)
-    store.compact(COMPACT_AFTER_RUNS)
-    return RunResult(run, lo, hi)
+        stored = store.read().where(F.col("day").between(first_day, last_day))
+        counts = additive_merge(stored, counts, KEYS, "count", as_type="bigint").repartition(*KEYS)
+    store.write_side("quarantine", quarantine)
+    return RunResult(store.commit(counts, lo, hi), lo, hi)
 
 
 # ---------------------------------------------------------------- queries
@@ -132,7 +125,7 @@ def view_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def view_counts_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Resume the stored rollup after its last committed run; returns the whole new rollup."""
     store = view_store(spark, work_root(spark, PIPELINE))
-    store.import_history(read_table(spark, folder, "run_marks"), table_path(folder, "view_rollup"))
+    store.commit(read_table(spark, folder, "view_rollup"), None, committed_cursor(spark, folder, PIPELINE), full=True)
     run_view_counts(store, read_table(spark, folder, "view_events"))
     return store.read()
 

@@ -1,42 +1,25 @@
-"""Sequenced logs kept as Parquet segments: range reads, appends and compaction.
+"""Sequenced logs kept as Parquet: range reads, appends and clustering.
 
-A log is a read-only base (the files it started from) plus committed
-segments below `root`:
-
-    segments/<n>/   Parquet rows of one append or one compaction
-    marks/<n>/      JSON marker that commits segment n
-
-A segment is invisible until its marker exists, so an append is all or
-nothing: a writer that dies leaves a segment nobody reads.  A compaction
-writes the whole log as a new 'full' segment, clustered by the sequence
-column, and its marker switches readers over only after every file is
-complete.  The superseded files are left for an operator to remove.
+A log is the table it started from and a folder of appends, one partition for each.
+Spark puts a partition in place as a whole, so an append is all or nothing.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from seqroll.functions.buckets import ntz_literal
 from seqroll.operators.checks import ConstraintViolation
 from seqroll.operators.dedupe import BROADCAST_ROW_LIMIT
-from seqroll.functions.buckets import ntz_literal
 from seqroll.operators.ranking import number_rows
 from seqroll.session import literal_rows
-from seqroll.sources.store import write_marker
-
-SEGMENT_MARK = T.StructType([
-    T.StructField("segment", T.LongType()),
-    T.StructField("lo", T.LongType()),
-    T.StructField("hi", T.LongType()),
-    T.StructField("kind", T.StringType()),   # 'append' or 'full'
-    T.StructField("committed_at", T.TimestampNTZType()),
-])
 
 # Rows per output file when a log is rewritten; about 100-200 MB of events.
 ROWS_PER_FILE = 1_000_000
@@ -47,103 +30,78 @@ def range_scan(log: DataFrame, lo: int, hi: int, seq: str = "id") -> DataFrame:
     return log.where(F.col(seq).between(F.lit(lo), F.lit(hi)))
 
 
-def cluster_by_sequence(log: DataFrame, seq: str, rows: int, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def cluster_by_sequence(log: DataFrame, seq: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Range-partition on the sequence and sort each partition, so files hold disjoint ranges."""
-    parts = max(1, math.ceil(rows / rows_per_file))
+    parts = max(1, math.ceil(log.count() / rows_per_file))
     return log.repartitionByRange(parts, F.col(seq)).sortWithinPartitions(seq)
 
 
-class SegmentLog:
-    """An append-only log: a read-only base plus committed segments."""
+def compact(log: DataFrame, seq: str, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write the whole log clustered by its sequence to the new folder `path`; returns it read back.
+
+    Readers change over once the function returns; the old files are left to their owner.
+    """
+    cluster_by_sequence(log, seq, rows_per_file).write.parquet(path)
+    return log.sparkSession.read.schema(log.schema).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, seq: str,
-                 base_paths: tuple = ()):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.seq = seq
-        self.base_paths = tuple(base_paths)
 
-    def _marks(self) -> list:
-        try:
-            return self.spark.read.schema(SEGMENT_MARK).json(f"{self.root}/marks/*").collect()
-        except AnalysisException:
-            return []
-
-    def _segment_path(self, n: int) -> str:
-        return f"{self.root}/segments/{n:012d}"
-
-    def files(self) -> list[str]:
-        """Paths that make up the log now: the base or the last full segment, then later appends."""
-        paths = list(self.base_paths)
-        for m in sorted(self._marks(), key=lambda r: r["segment"]):
-            if m["kind"] == "full":
-                paths = [self._segment_path(m["segment"])]
-            else:
-                paths.append(self._segment_path(m["segment"]))
-        return paths
+@dataclass
+class AppendLog:
+    """A log with the sequence column `seq`: a read-only `base` table and what was appended below `root`."""
+
+    spark: SparkSession
+    root: str
+    schema: T.StructType
+    seq: str
+    base: str | None = None
 
     def read(self) -> DataFrame:
-        paths = self.files()
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def next_segment(self) -> int:
-        return max((m["segment"] for m in self._marks()), default=0) + 1
-
-    def stage(self, n: int, rows: DataFrame) -> DataFrame:
-        """Write segment n (not yet visible) and return it read back from its files."""
-        path = self._segment_path(n)
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def commit(self, n: int, lo: int | None, hi: int | None, kind: str = "append") -> None:
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        mark = literal_rows(self.spark, [(n, lo, hi, kind, now)], SEGMENT_MARK)
-        write_marker(mark, f"{self.root}/marks/{n:012d}")
-
-    def max_seq(self) -> int | None:
-        return self.read().agg(F.max(self.seq)).first()[0]
-
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-        """Rewrite the whole log clustered by the sequence; returns the new files' rows."""
-        current = self.read()
-        stats = current.agg(F.count(F.lit(1)).alias("n"), F.min(self.seq).alias("lo"),
-                            F.max(self.seq).alias("hi")).first()
-        n = self.next_segment()
-        written = self.stage(n, cluster_by_sequence(current, self.seq, stats["n"], rows_per_file))
-        self.commit(n, stats["lo"], stats["hi"], kind="full")
-        return written
-
-
-def append_sequenced(log: SegmentLog, batch: DataFrame, order: list) -> DataFrame:
-    """Append `batch` with dense sequence numbers after the log's maximum, in `order`.
-
-    The batch is numbered without a single-task window (see
-    `number_rows`), written as one segment and committed by its marker.
-    Returns the appended rows as written.
-    """
-    top = log.max_seq() or 0
-    numbered = number_rows(batch, order, "_pos").withColumn(
-        log.seq, (F.lit(top) + F.col("_pos")).cast("long"))
-    n = log.next_segment()
-    written = log.stage(n, numbered)
-    bounds = written.agg(F.min(log.seq), F.max(log.seq), F.count(F.lit(1))).first()
-    if bounds[2]:
-        log.commit(n, bounds[0], bounds[1])
-    return written
-
-
-def publish(log: SegmentLog, payloads: DataFrame, order: list[str], now: _dt.datetime | None = None,
+        rows = literal_rows(self.spark, [], self.schema) if self.base is None else self.spark.read.schema(self.schema).parquet(self.base)
+        try:
+            added = self.spark.read.schema(self.schema).parquet(f"{self.root}/appends")
+        except AnalysisException:       # nothing was appended yet
+            return rows
+        return rows.union(added.select(*self.schema.fieldNames()))
+
+    def top(self) -> int:
+        """The highest sequence number, 0 in an empty log."""
+        return self.read().agg(F.max(self.seq)).first()[0] or 0
+
+    def append(self, rows: DataFrame, order: list[Column], check=None) -> DataFrame:
+        """Add `rows` with dense sequence numbers after the log's maximum, in `order`; returns them as written.
+
+        They are numbered without a single-task window (see `number_rows`).
+        `check(rows, log)` may raise to refuse them, before readers see any.
+        """
+        top, log = self.top(), self.read()
+        numbered = number_rows(rows, order, "_pos").withColumn(self.seq, (F.lit(top) + F.col("_pos")).cast("long"))
+        # Written once, so that generated values are the same to the check and to readers.
+        fixed = numbered.select(*self.schema.fieldNames()).checkpoint()
+        if check:
+            check(fixed, log)
+        (fixed.withColumn("after", F.lit(top)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("after").parquet(f"{self.root}/appends"))
+        return self.read().where(F.col(self.seq) > F.lit(top))
+
+
+def _refuse_known_uuids(events: DataFrame, log: DataFrame) -> None:
+    repeated = events.groupBy("event_id").count().where(F.col("count") > 1).take(1)
+    keys = events.select("event_id")
+    if events.count() <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    clash = repeated or log.select("event_id").join(keys, "event_id", "left_semi").take(1)
+    if clash:
+        raise ConstraintViolation(f"publish: event_id already stored or repeated: {clash[0]}")
+
+
+def publish(log: AppendLog, payloads: DataFrame, order: list[str], now: _dt.datetime | None = None,
             event_ids: Column | None = None) -> DataFrame:
     """Wrap (event_type, data) payloads in the envelope and append them all or nothing.
 
     Each event gets the next id in the order of the `order` columns, a random version-4 uuid and one
-    publication time shared by the batch.  The uuids are fixed by writing
-    the staged segment once; if any of them is already stored (or repeats
-    within the batch) the segment is never committed.  `event_ids` replaces
-    the uuid generator, for events whose ids were assigned upstream.
+    publication time shared by the batch.  If a uuid is already stored, or repeats
+    within the batch, nothing is appended.  `event_ids` replaces the uuid
+    generator, for events whose ids were assigned upstream.
     """
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     envelope = payloads.select(
@@ -152,20 +110,4 @@ def publish(log: SegmentLog, payloads: DataFrame, order: list[str], now: _dt.dat
         F.col("event_type"), F.lit(None).cast("string").alias("metadata"), F.col("data"),
         ntz_literal(now).alias("created_at"),
         F.lit(None).cast("timestamp_ntz").alias("valid_at"))
-    top = log.max_seq() or 0
-    numbered = (number_rows(envelope, [F.col(c) for c in order], "_pos")
-                .withColumn(log.seq, (F.lit(top) + F.col("_pos")).cast("long")))
-    n = log.next_segment()
-    written = log.stage(n, numbered)
-    count = written.count()
-    repeated = written.groupBy("event_id").count().where(F.col("count") > 1).take(1)
-    keys = written.select("event_id")
-    if count <= BROADCAST_ROW_LIMIT:
-        keys = F.broadcast(keys)
-    stored = log.read().where(F.col(log.seq) <= F.lit(top)).select("event_id")
-    clash = stored.join(keys, "event_id", "left_semi").take(1)
-    if repeated or clash:
-        raise ConstraintViolation(f"publish: event_id already stored or repeated: {(repeated or clash)[0]}")
-    if count:
-        log.commit(n, top + 1, top + count)
-    return written
+    return log.append(envelope, [F.col(c) for c in order], _refuse_known_uuids)

@@ -17,6 +17,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def committed_cursor(spark: SparkSession, folder: str, pipeline: str) -> int | None:
+    """The highest id that the committed runs in the `run_marks` table cover; None if there are none."""
+    marks = read_table(spark, folder, "run_marks").where((F.col("pipeline") == pipeline) & F.col("committed_at").isNotNull())
+    return marks.agg(F.max("hi")).first()[0]
+
+
 def conform(df: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
     """Bind columns to a declared schema by name, casting each one.
 

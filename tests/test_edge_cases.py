@@ -13,7 +13,7 @@ from seqroll.plans import audits as A
 from seqroll.plans import registrations as R
 from seqroll.plans import users as U
 from seqroll.plans import views as V
-from seqroll.sources.schemas import REGISTRATION_ROLLUP, RUN_MARKS, SEQ_HOLDS, STREAM_LINKS, VIEW_ROLLUP
+from seqroll.sources.schemas import REGISTRATION_ROLLUP, SEQ_HOLDS, STREAM_LINKS, VIEW_ROLLUP
 from tests.builders import reg, store, unreg, views
 
 JAN1 = dt.datetime(2025, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
@@ -51,13 +51,14 @@ def test_views_first_id_zero_is_counted(spark, tmp_path):
     assert sum(r[2] for r in model(st)) == 2
 
 
-def test_views_crash_before_marker_counts_once(spark, tmp_path):
+def test_views_count_once_after_a_failed_run(spark, tmp_path):
     log = views(spark, [(1, JAN1, 5, 0.1), (2, JAN1, 5, 0.1)])
     st = V.view_store(spark, str(tmp_path))
     V.run_view_counts(st, log, upto=1)
-    # A second attempt writes its rows but dies before its marker.
-    state = st.state()
-    st.stage(state.next_run, V.count_views(log.where("event_id = 2")))
+    # A second attempt writes its side output but dies with its rows.
+    with pytest.raises(Exception, match="lost"):
+        V.run_view_counts(st, log.withColumn("event_id", F.when(F.col("event_time").isNotNull() & (F.col("event_id") == 2) & (
+            F.col("response_time") > 0), F.raise_error(F.lit("lost")).cast("long")).otherwise(F.col("event_id"))))
     assert model(st)[0][2] == 1
     V.run_view_counts(st, log)
     assert model(st)[0][2] == 2
@@ -87,10 +88,8 @@ def test_views_nulls_quarantined_or_failing(spark, tmp_path):
 def test_views_stored_null_count_stays_null(spark, tmp_path):
     day = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     stored = spark.createDataFrame([(day, 5, None), (day, 6, 4)], VIEW_ROLLUP)
-    marks = spark.createDataFrame([("view_counts", 1, 1, 10, dt.datetime(2025, 1, 1))], RUN_MARKS)
-    stored.write.parquet(str(tmp_path / "stored"))
     st = V.view_store(spark, str(tmp_path / "store"))
-    st.import_history(marks, str(tmp_path / "stored"))
+    st.commit(stored, None, 10, full=True)
     V.run_view_counts(st, views(spark, [(11, JAN1, 5, 0.1), (12, JAN1, 5, 0.1), (13, JAN1, 6, 0.1)]))
     assert {r[1]: r[2] for r in model(st)} == {5: None, 6: 5}
 
@@ -141,10 +140,8 @@ def test_registration_payload_rules(spark, tmp_path):
 def test_registration_overflow_fails_without_change(spark, tmp_path):
     minute = dt.datetime(2025, 3, 1, 12, 0)
     stored = spark.createDataFrame([(minute, "linkedin", 2147483647)], REGISTRATION_ROLLUP)
-    marks = spark.createDataFrame([("registrations", 1, 1, 10, dt.datetime(2025, 3, 1))], RUN_MARKS)
-    stored.write.parquet(str(tmp_path / "stored"))
     st = R.registration_store(spark, str(tmp_path / "store"))
-    st.import_history(marks, str(tmp_path / "stored"))
+    st.commit(stored, None, 10, full=True)
     with pytest.raises(ConstraintViolation):
         R.run_registrations(st, store(spark, [reg(11, 99)]))
     assert st.cursor() == 10
@@ -247,7 +244,7 @@ def test_compaction_keeps_model_and_cursor(spark, tmp_path):
     before, cursor = model(st), st.cursor()
     assert len(st.state().live_runs) == 3
     st.compact()
-    assert st.state().live_runs == [st.state().next_run - 1]
+    assert st.state().live_runs == (st.state().run,)
     assert model(st) == before and st.cursor() == cursor
     V.run_view_counts(st, log)
     assert model(st) == sorted(tuple(r) for r in V.count_views(log).collect())
@@ -261,24 +258,6 @@ def test_side_outputs_restart_after_a_drop(spark, tmp_path):
     assert [(s, t) for _, s, t in model(st)] == [("linkedin", 1)]
 
 
-def test_epochs_bound_marker_reads_and_survive_a_lost_hint(spark, tmp_path):
-    import shutil
-    log = views(spark, [(i, JAN1, i % 4, 0.1) for i in range(1, 31)])
-    st = V.view_store(spark, str(tmp_path))
-    for cut in range(3, 31, 3):
-        V.run_view_counts(st, log, upto=cut)
-        st.compact(3)
-    expected = sorted(tuple(r) for r in V.count_views(log).collect())
-    fresh = V.view_store(spark, str(tmp_path))
-    assert sorted(tuple(r) for r in fresh.read().collect()) == expected and fresh.cursor() == 30
-    assert len(fresh._mark_rows()) <= 4          # one epoch's markers, not all of them
-    shutil.rmtree(tmp_path / "head")              # a lost hint: readers probe forward from the start
-    probing = V.view_store(spark, str(tmp_path))
-    assert probing.cursor() == 30 and sorted(tuple(r) for r in probing.read().collect()) == expected
-    V.run_view_counts(probing, views(spark, [(31, JAN1, 1, 0.1)]).unionByName(log))
-    assert V.view_store(spark, str(tmp_path)).cursor() == 31
-
-
 def test_runs_stop_at_the_safe_frontier(spark, tmp_path):
     noted = dt.datetime(2025, 3, 1)
     visible = store(spark, [reg(1, 1), reg(2, 2), reg(4, 4)])
@@ -318,3 +297,10 @@ def test_late_views_with_a_stray_event_id(spark):
 def test_a_stray_number_leaves_the_other_buckets_apart(spark):
     ids = spark.range(1000).union(spark.createDataFrame([(2 ** 62,)], "id long"))
     assert bucket_width(ids, "id", rows_per_bucket=100)[1] < 200
+
+
+def test_gaps_between_large_ids_are_exact(spark):
+    top = 1 << 60
+    log = store(spark, [(top + 1, "UserRenamed", {}, 0, "a"), (top + 5, "UserRenamed", {}, 0, "b")])
+    holds = spark.createDataFrame([(top + 3, "pending", dt.datetime(2025, 3, 1))], SEQ_HOLDS)
+    assert [tuple(r) for r in A.gaps(log, holds).collect()] == [(top + 2, top + 4, 3, "mixed")]

@@ -1,66 +1,46 @@
-"""Sequence jobs declared with SQL, and the two ordered-reduce forms against the status fold."""
+"""The rollup of view counts declared with SQL, and the column fold against the status fold."""
 
 import random
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seqroll.operators import lifecycle as L
-from seqroll.operators.replay import fold_with_columns, fold_with_pandas
+from seqroll.operators.replay import fold_with_columns
 from seqroll.plans import users as U
 from seqroll.plans import views as V
 from seqroll.plans.events import valid
-from seqroll.plans.incremental import AdditiveSink, SequenceJob, run_job
-from seqroll.sources.schemas import VIEW_ROLLUP
-from seqroll.sources.store import RunStore
+from seqroll.plans.incremental import RangeRollup, run_rollup
 from seqroll.sources.tables import read_table
 from tests.builders import reg, store, unreg
-from tests.helpers import assert_same_rows, plan_text
+from tests.helpers import assert_same_rows
 
 VIEW_COUNTS_SQL = """
 SELECT timestamp_seconds(floor(unix_seconds(event_time) / 86400) * 86400) AS day, user_id,
        count(DISTINCT event_id) AS count
 FROM {source}
-WHERE event_id BETWEEN :lo AND :hi AND event_time IS NOT NULL AND user_id IS NOT NULL
+WHERE event_id BETWEEN :lo AND :hi
 GROUP BY 1, 2
 """
 
 
 def test_sql_job_over_several_runs_equals_rollup(spark, sf001, tmp_path):
     log = read_table(spark, sf001, "view_events")
-    job = SequenceJob("views", "event_id", VIEW_COUNTS_SQL, AdditiveSink(["day", "user_id"], "count"))
-    st = RunStore(spark, str(tmp_path), "views", VIEW_ROLLUP, ["day", "user_id"])
+    job = RangeRollup("views", "event_id", VIEW_COUNTS_SQL, ["day", "user_id"])
+    st = job.store(log, str(tmp_path))
     top = log.agg(F.max("event_id")).first()[0]
     for cut in (top // 3, 2 * top // 3, None):
-        run_job(job, st, log, upto=cut)
-    assert run_job(job, st, log) is None
+        run_rollup(job, st, log, upto=cut)
+    assert run_rollup(job, st, log) is None
     assert_same_rows(st.read().collect(), V.count_views(log).collect(), "sql job")
 
 
-def test_sql_job_filter_reaches_the_scan(spark, sf001):
-    job = SequenceJob("views", "event_id", VIEW_COUNTS_SQL, AdditiveSink(["day", "user_id"], "count"))
-    plan = plan_text(job.delta(read_table(spark, sf001, "view_events"), 10, 20))
-    assert "GreaterThanOrEqual(event_id,10)" in plan and "LessThanOrEqual(event_id,20)" in plan
-
-
 def status_step(acc, e):
     return (F.when(acc == "conflict", acc)
             .when(e["kind"] == "R", F.when(acc == "none", F.lit("registered")).otherwise(F.lit("conflict")))
             .otherwise(F.when(acc == "none", acc).otherwise(F.lit("unregistered"))))
 
 
-def status_handler(state, event):
-    status = None if state is None else state["status"]
-    if status == "conflict":
-        return state
-    if event["kind"] == "R":
-        status = "registered" if status is None else "conflict"
-    elif status is not None:
-        status = "unregistered"
-    return None if status is None else {"user_id": event["user_id"], "status": status}
-
-
-def test_both_reduce_forms_equal_the_closed_form(spark):
+def test_the_column_fold_equals_the_closed_form(spark):
     rng = random.Random(11)
     rows = [reg(i, rng.randrange(60)) if rng.random() < 0.5 else unreg(i, rng.randrange(60)) for i in range(1, 400)]
     events = valid(U.lifecycle_events(store(spark, rows))).select("id", "kind", "user_id")
@@ -69,8 +49,3 @@ def test_both_reduce_forms_equal_the_closed_form(spark):
     by_columns = fold_with_columns(events, "user_id", "id", ["kind"], F.lit("none"), status_step)
     got = by_columns.where(F.col("state").isin("registered", "unregistered")).collect()
     assert_same_rows(got, expected, "column fold")
-
-    schema = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("status", T.StringType())])
-    prior = spark.createDataFrame([], schema)
-    by_pandas = fold_with_pandas(events, prior, "user_id", "id", status_handler, schema)
-    assert_same_rows(by_pandas.where(F.col("status") != "conflict").collect(), expected, "pandas fold")

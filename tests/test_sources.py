@@ -5,9 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from seqroll.operators.merge import keyed_update, overlay, strict_insert
 from seqroll.plans import views as V
-from seqroll.sources.schemas import REGISTRATION_ROLLUP, USER_STATES
+from seqroll.sources.schemas import REGISTRATION_ROLLUP
 from seqroll.sources.series import bulk_views
 from seqroll.sources.tables import conform
 
@@ -36,38 +35,22 @@ def test_conform_binds_by_name_with_defaults(spark):
     assert tuple(out.first()) == (dt.datetime(2025, 3, 1, 10, 0), "linkedin", 0)
 
 
-def test_strict_insert_and_keyed_update(spark):
-    stored = spark.createDataFrame([(1, "registered"), (2, "registered")], USER_STATES)
-    new = spark.createDataFrame([(2, "registered"), (3, "registered"), (4, "registered"), (4, "registered")],
-                                USER_STATES)
-    inserts, conflicts = strict_insert(stored, new, "id")
-    assert sorted(r["id"] for r in inserts.collect()) == [3]
-    assert sorted(tuple(r) for r in conflicts.collect()) == [(2, "already_stored"), (4, "repeated_in_batch")]
-    changes = spark.createDataFrame([(2, "unregistered"), (9, "unregistered")], USER_STATES)
-    updated = keyed_update(stored, changes, "id", "status")
-    assert [tuple(r) for r in updated.collect()] == [(2, "unregistered")]
-    whole = overlay(stored, updated, ["id"])
-    assert sorted(tuple(r) for r in whole.collect()) == [(1, "registered"), (2, "unregistered")]
-
-
 def test_publish_rejects_colliding_uuids_and_commits_nothing(spark, tmp_path):
     import pytest
 
     from seqroll.operators.checks import ConstraintViolation
-    from seqroll.sources.logs import SegmentLog, publish
+    from seqroll.sources.logs import AppendLog, publish
     from seqroll.sources.schemas import STORE_EVENTS
     from tests.builders import reg, store
 
-    log = SegmentLog(spark, str(tmp_path), STORE_EVENTS, "id")
-    n = log.next_segment()
-    log.stage(n, store(spark, [reg(1, 1), reg(2, 2)]))
-    log.commit(n, 1, 2)
+    log = AppendLog(spark, str(tmp_path), STORE_EVENTS, "id")
+    log.append(store(spark, [reg(1, 1), reg(2, 2)]).withColumnRenamed("id", "k"), [F.col("k")])
     taken = log.read().where("id = 1").first()["event_id"]
     payloads = spark.createDataFrame([(5, "UserUnregistered", '{"user_id": 5}')],
                                      "user_id long, event_type string, data string")
     with pytest.raises(ConstraintViolation):
         publish(log, payloads, ["user_id"], event_ids=F.lit(taken))
-    assert log.read().count() == 2 and log.max_seq() == 2
+    assert log.read().count() == 2 and log.top() == 2
     written = publish(log, payloads, ["user_id"]).collect()
     assert [r["id"] for r in written] == [3] and log.read().count() == 3
 
@@ -75,27 +58,46 @@ def test_publish_rejects_colliding_uuids_and_commits_nothing(spark, tmp_path):
 def test_append_is_all_or_nothing(spark, tmp_path):
     import pytest
 
-    from seqroll.sources.logs import SegmentLog, append_sequenced
+    from seqroll.sources.logs import AppendLog
     from seqroll.sources.schemas import VIEW_EVENTS
 
-    log = SegmentLog(spark, str(tmp_path), VIEW_EVENTS, "event_id")
+    log = AppendLog(spark, str(tmp_path), VIEW_EVENTS, "event_id")
     ok = bulk_views(spark, 100, AT)
-    append_sequenced(log, ok.withColumnRenamed("event_id", "k"), [F.col("k")])
+    log.append(ok.withColumnRenamed("event_id", "k"), [F.col("k")])
     # A batch whose 50th row fails while the segment is being written.
     bad = ok.withColumn("user_id", F.when(F.col("event_id") == 50, F.raise_error(F.lit("bad row")))
                         .otherwise(F.col("user_id"))).withColumnRenamed("event_id", "k")
     with pytest.raises(Exception):
-        append_sequenced(log, bad, [F.col("k")])
-    assert log.read().count() == 100 and log.max_seq() == 100
-    written = append_sequenced(log, ok.withColumnRenamed("event_id", "k"), [F.col("k")])
+        log.append(bad, [F.col("k")])
+    assert log.read().count() == 100 and log.top() == 100
+    written = log.append(ok.withColumnRenamed("event_id", "k"), [F.col("k")])
     assert written.agg(F.min("event_id"), F.max("event_id")).first() == (101, 200)
 
 
-def test_a_half_written_marker_does_not_block_the_retry(spark, tmp_path):
-    store = V.view_store(spark, str(tmp_path))
-    (tmp_path / "marks" / f"e{0:012d}" / f"{1:012d}" / "_temporary").mkdir(parents=True)
-    store.commit(1, 1, 5, kind="full")
-    assert V.view_store(spark, str(tmp_path)).state().cursor == 5
-    with pytest.raises(FileExistsError):
-        store.commit(1, 1, 9, kind="full")
-    assert V.view_store(spark, str(tmp_path)).state().cursor == 5
+def test_a_run_that_dies_leaves_no_rows_and_no_cursor(spark, tmp_path):
+    from seqroll.sources.schemas import VIEW_ROLLUP
+    rows = spark.range(10).select(F.timestamp_seconds(F.lit(0)).alias("day"), F.col("id").alias("user_id"), F.lit(1).alias("count"))
+    st = V.view_store(spark, str(tmp_path))
+    st.commit(rows, 1, 5)
+    broken = rows.repartition(5).withColumn("count", F.when(F.col("user_id") == 7, F.raise_error(F.lit("bad row"))).otherwise(2))
+    with pytest.raises(Exception, match="bad row"):
+        st.commit(broken, 6, 9)
+    for reader in (st, V.view_store(spark, str(tmp_path))):
+        assert reader.cursor() == 5 and reader.read().agg(F.sum("count")).first()[0] == 10
+    st.commit(rows.where("user_id < 3").withColumn("count", F.lit(4)), 6, 9)
+    found = V.view_store(spark, str(tmp_path))
+    assert found.cursor() == 9 and found.read().agg(F.sum("count")).first()[0] == 7 + 3 * 4
+    assert found.read().schema.simpleString() == VIEW_ROLLUP.simpleString()
+
+
+def test_many_runs_reuse_their_partitions(spark, tmp_path, monkeypatch):
+    from seqroll.sources import store as stores
+    monkeypatch.setattr(stores, "COMPACT_AFTER_RUNS", 2)
+    monkeypatch.setattr(stores, "SLOTS", 4)
+    st = V.view_store(spark, str(tmp_path))
+    for k in range(9):
+        st.commit(spark.range(k, k + 2).select(F.timestamp_seconds(F.lit(0)).alias("day"), F.col("id").alias("user_id"),
+                                               F.lit(k).alias("count")), k, k)
+    found = V.view_store(spark, str(tmp_path))
+    assert sorted((r["user_id"], r["count"]) for r in found.read().collect()) == [*((k, k) for k in range(9)), (9, 8)]
+    assert found.cursor() == 8 and len(list((tmp_path / "runs").glob("slot=*"))) == 4
