@@ -141,13 +141,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     only).  A null or empty text has no words; neither has an item without text, so
     an empty benchmark finds nothing.  Other columns are left out.
 
-    `docs` is read three times; store it first if it is costly to compute.
+    `docs` is read four times; store it first if it is costly to compute.
     """
     items = _item_words(benchmark)
     aligned = (aligned_lookups(docs, items).groupBy("text_key", "item", "probe", "start", "of")
                .agg(F.count("*").alias("found")).where("found = of").select("text_key", "item", "start").distinct())
-    candidates = (aligned.join(items, "item").groupBy("text_key")
-                  .agg(F.collect_list(F.struct("start", "item_id", "words")).alias("candidates")))
+    candidates = stored(aligned.join(items, "item").groupBy("text_key")
+                        .agg(F.collect_list(F.struct("start", "item_id", "words")).alias("candidates")), "benchmark-candidates")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +168,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 "item_ids": pa.array(ids, pa.list_(pa.string()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).join(candidates, "text_key", "left")
-    return rows.select("doc_id", "text", "candidates").mapInArrow(
+    # Few documents have candidates.  Their keys are a small table of known size, so that only their texts are moved.
+    keys = stored(candidates.select("text_key"), "benchmark-keys")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    tried = rows.join(keys, "text_key", "left_semi").join(candidates, "text_key").select("doc_id", "text", "candidates")
+    others = rows.join(keys, "text_key", "left_anti").select("doc_id", "text", F.lit(None).cast(candidates.schema["candidates"].dataType))
+    return tried.union(others).mapInArrow(
         compare, f"doc_id {kind}, n_words long, n_hit long, item_ids array<string>")
 
 

@@ -48,8 +48,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     weight_left = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     levels = weighed.withColumn("_level", left / weight_left)
     full = F.col("limit") <= F.col("_level") * F.col("weight")
-    # The first source below its limit sets the level for all that follow.
-    level = F.min(F.when(~full, F.struct(F.col("limit") / F.col("weight"), "_level"))).over(everything)["_level"]
+    # The first source below its limit sets the level for all that follow, whose own levels are lower.
+    level = F.max(F.when(~full, F.col("_level"))).over(everything)
     return levels.select("source", "source_size",
                          F.when(full, F.col("limit")).otherwise(level * F.col("weight")).alias("target"))
 
@@ -105,14 +105,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     copies = Window.partitionBy("doc_id", "source", "size").orderBy("taken")
     choice = (mix_sources(docs, **options).withColumn("_copy", F.row_number().over(copies))
               .where(F.col("taken") > 0)
-              .select(F.struct("doc_id", "source", "size", "_copy").alias("_key"), "taken"))
+              .select(F.struct("doc_id", "source", "size", "_copy").alias("_key"), F.col("taken").alias("_taken")))
     same = Window.partitionBy("doc_id", "source", "_size").orderBy(F.xxhash64("text"))
     rows = docs.withColumn("_size", size).withColumn("_copy", F.row_number().over(same))
     rows = rows.withColumn("_key", F.struct("doc_id", "source", F.col("_size").alias("size"), "_copy"))
     joined = rows.join(choice, rows["_key"].eqNullSafe(choice["_key"]))
-    passes = F.ceil(F.col("taken") / F.col("_size")).cast("int")
+    passes = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
     repeated = joined.withColumn("_left", F.explode(F.transform(
-        F.sequence(F.lit(0), passes - 1), lambda k: F.col("taken") - k * F.col("_size"))))
+        F.sequence(F.lit(0), passes - 1), lambda k: F.col("_taken") - k * F.col("_size"))))
     # The last pass may take only the first words: each piece below is a word with the space before it.
     pieces = F.regexp_extract_all("text", F.lit(r"[ \t-\r]*" + _WORD), F.lit(0))
     text = F.when(F.col("_left") >= F.col("_size"), F.col("text")).otherwise(

@@ -13,7 +13,8 @@ from seqroll.llm.staging import stored
 
 _QUOTE = r"^[ \t]*((?:>[ \t]?)+)"
 # The line a mail program puts above a quotation.
-_ATTRIBUTION = r"^On .{1,200} wrote:[ \t\r]*$"
+_ATTRIBUTION = r"(?m)^On .+ wrote:[ \t\r]*\n(?=[ \t]*>)"
+_QUOTED_LINE = r"(?m)^[ \t]*>.*(?:\n|\z)"
 
 
 def _lines(text: Column) -> Column:
@@ -43,18 +44,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     lines it quotes, the latest one quoted at the lowest level.  If all that it quotes
     there is the whole of an earlier message, it answers the latest such message, even
     where a later one repeats a line of it.  parent is null for a message that quotes
-    none, and for one without a turn.  A null text has no
+    none, which keeps its text as it is, and for one without a turn.  A null text has no
     lines, stays null, and is never quoted.  Rows that repeat a turn share the parent.
     """
-    lines = messages.select("conv_id", "turn", "role", "text", F.coalesce(_lines(F.col("text")), F.array()).alias("lines"))
-    own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["text"].rlike(_ATTRIBUTION))
-    text = F.when(F.col("text").isNotNull(),
-                  F.trim(F.regexp_replace(F.array_join(own["text"], "\n"), r"^\n+|\n+$", "")))
+    lines = messages.select("conv_id", "turn", "role", "text", F.coalesce(
+        _lines(F.regexp_replace("text", _ATTRIBUTION, "")), F.array()).alias("lines"))
     # Of the quoted lines only hashes are kept: quotations repeat most of what was written before.
     said = F.transform(F.filter("lines", lambda line: F.trim(line["text"]) != ""),
                        lambda line: F.struct(line["level"].alias("level"), F.lit(True).alias("part"),
                                              _passage(line["text"]).alias("passage")))
-    hashed = lines.select("conv_id", "turn", "role", text.alias("text"), said.alias("said"))
+    hashed = lines.select("conv_id", "turn", "role", "text", said.alias("said"))
     split = stored(hashed.withColumn("said", F.array_distinct(F.concat("said", _blocks(F.col("said"))))), "message-lines")
     passages = (split.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
                 .select("conv_id", "turn", F.inline("said")))
@@ -65,8 +64,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parents = stored(quoted.groupBy("conv_id", "turn").agg(best.alias("best"))
                      .select(F.col("conv_id").alias("_conv"), F.col("turn").alias("_turn"), (-F.col("best.back")).alias("parent")),
                      "message-parents")
+    own = F.regexp_replace(F.regexp_replace("text", _ATTRIBUTION, ""), _QUOTED_LINE, "")
+    text = F.when(F.col("parent").isNull(), F.col("text")).otherwise(F.trim(F.regexp_replace(own, r"\A\n+|\n+\z", "")))
     return (split.join(parents, (F.col("conv_id") == F.col("_conv")) & (F.col("turn") == F.col("_turn")), "left")
-            .select("conv_id", "turn", "role", "text", "parent"))
+            .select("conv_id", "turn", "role", text.alias("text"), "parent"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

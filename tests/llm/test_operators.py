@@ -237,3 +237,35 @@ def test_language_and_quality_models_generalise(spark, nothing):
     quality = train_quality_model(*frame)
     scores = {r.doc_id: r.score for r in score_quality(frame[1], quality).collect()}
     assert np.mean([scores[i] for i in scores if i % 2]) > 0.7 > 0.4 > np.mean([scores[i] for i in scores if not i % 2])
+
+
+def test_sources_that_fill_up_together_share_one_level(spark):
+    from seqroll.llm.mixing import source_targets
+    sizes = spark.createDataFrame([("a", 50), ("b", 20)], "source string, source_size long")
+    assert {r.source: r.target for r in source_targets(sizes).collect()} == {"a": 75.0, "b": 30.0}
+
+
+def test_text_that_quotes_nothing_stays(spark):
+    # Made-up chat turns.
+    rows = [(0, "Where is it?"), (1, "Try this:\n>>> print(1)"), (2, "On Monday he wrote:\nnothing"),
+            (3, f"On Monday, {'x' * 300} wrote:\n> Where is it?\nHere")]
+    messages = spark.createDataFrame([(1, turn, "u", text) for turn, text in rows], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.parent, r.text) for r in build_conversations(messages).collect()}
+    assert found == {0: (None, rows[0][1]), 1: (None, rows[1][1]), 2: (None, rows[2][1]), 3: (0, "Here")}
+
+
+def test_the_pipeline_keeps_extra_columns_with_clashing_names(spark, tmp_path):
+    from corpus_pipeline import STAGES, run
+    plain = ("the cat sat on a mat and it was of no use to {} that is why they all went for a walk in the park with "
+             "him at noon, but then it began to rain so hard that they had to run home again to keep dry.")
+    rows = [(i, plain.format(sentence(i, 40)), "en", "a" if i % 3 else "b", 7, 8, 9) for i in range(30)]
+    rows += [(100, rows[0][1], "en", "a", 7, 8, 9), (101, None, "en", "a", 7, 8, 9), (102, "short", "en", "a", 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, taken int, n_words int, text_key int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, sentence(5, 40))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = run(spark, str(tmp_path)).collect()
+    assert len(STAGES) == 5 and {(r.taken, r.n_words, r.text_key) for r in found} == {(7, 8, 9)}
+    assert {r.doc_id for r in found} <= set(range(30)) - {5} and len({r.doc_id for r in found}) > 15
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    docs.select("doc_id", "text").withColumnRenamed("doc_id", "item_id").limit(0).write.parquet(str(tmp_path / "none" / "benchmark.parquet"))
+    assert run(spark, str(tmp_path / "none")).count() == 0
