@@ -32,7 +32,8 @@ from seqroll.sources.tables import table_path
 
 TABLE_PAIRS = 1 << 22
 # Tokens, or links between them, that a task gathers before it passes them on.
-TOKENS_AT_ONCE = 1 << 22
+TOKENS_AT_ONCE = 1 << 21
+ROWS_WRITTEN = 256
 # How byte-level vocabularies of this kind cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -267,7 +268,8 @@ def _describe(rows: DataFrame, table: PairCounts, tokenizers: TokenizerPair) ->
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _Aligner(tokenizers)
         names = [f"{i}{sign}" for size, signs in ((align.a_size, ",|"), (align.b_size, ",;")) for sign in signs for i in range(size)]
-        for batch in batches:
+        # The written groups take several times the room of the ids, so few rows at a time are passed on.
+        for batch in (batch.slice(k, ROWS_WRITTEN) for batch in batches for k in range(0, batch.num_rows, ROWS_WRITTEN)):
             counts, written = [], []
             for found in align(batch):
                 pairs = found.pairs(align.a_size)
