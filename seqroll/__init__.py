@@ -3,7 +3,7 @@
 An append-only log carries a sequence column.  A pipeline reads the range of
 sequence numbers added since its last committed run, turns it into changes for
 a read model (additive counters or a per-key state fold), and commits the
-changed rows together with a marker that advances its cursor.  Everything is a
+changed rows together with its new cursor.  Everything is a
 DataFrame plan; only cursors and a few scalars ever reach the Spark driver.
 """
 
