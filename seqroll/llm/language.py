@@ -8,6 +8,7 @@ with numpy.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,25 +34,30 @@ class LanguageModel:
 
 
 def ngram_counts(text: bytes, buckets: int = BUCKETS) -> np.ndarray:
-    """How often each bucket is hit by the n-grams of UTF-8 bytes of the whole text, letters in lower case."""
+    """How often each bucket is hit by the character n-grams of a whole UTF-8 text in lower case."""
     counts = np.zeros(buckets, np.int64)
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    before = np.empty(0, np.uint32)     # the last characters of the piece before
     for start in range(0, len(text), PIECE_BYTES):
-        codes = np.frombuffer(text[start:start + PIECE_BYTES].lower(), np.uint8).astype(np.uint32)
+        piece = decoder.decode(text[start:start + PIECE_BYTES], start + PIECE_BYTES >= len(text)).lower()
+        codes = np.concatenate([before, np.frombuffer(piece.encode("utf-32-le"), np.uint32)])
         for size in SIZES:
-            if len(codes) >= size:
-                joined = np.full(len(codes) - size + 1, size, np.uint32)
+            new = codes[max(len(before) - size + 1, 0):]
+            if len(new) >= size:
+                joined = np.full(len(new) - size + 1, size, np.uint32)
                 for k in range(size):
-                    joined = joined * np.uint32(257) + codes[k:len(codes) - size + 1 + k]
+                    joined = joined * np.uint32(1000003) + new[k:len(new) - size + 1 + k]
                 hashed = (joined * np.uint32(2654435761)) >> np.uint32(32 - (buckets.bit_length() - 1))
                 counts += np.bincount(hashed, minlength=buckets)
+        before = codes[-max(SIZES) + 1:]
     return counts
 
 
 def train_language_model(labelled: DataFrame, buckets: int = BUCKETS) -> LanguageModel:
     """Learn from every (text, lang) row with a language.
 
-    The driver receives one row per language with its counts.  Raises ValueError
-    if no row has a language.  `buckets` is a power of two.
+    The driver receives one table of counts for each language.  Without any such row
+    the model knows no language.  `buckets` is a power of two.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +77,7 @@ def train_language_model(labelled: DataFrame, buckets: int = BUCKETS) -> Languag
             .mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     rows = sums.toPandas()
     if rows.empty:
-        raise ValueError("no row has a language to learn from")
+        return LanguageModel((), np.empty((buckets, 0)), np.empty(0))
     table = rows.pivot(index="bucket", columns="lang", values="n").reindex(range(-1, buckets)).fillna(0).sort_index(axis=1)
     counts = table.to_numpy(float)
     smooth = counts[1:] + SMOOTHING
@@ -81,16 +87,17 @@ def train_language_model(labelled: DataFrame, buckets: int = BUCKETS) -> Languag
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score (the probability of that language) for each row of `docs`.
 
-    A text that is null or has no letter is `und` with score 0.  Equal texts get
-    equal answers; if two languages tie, the first by name wins.  Other columns
-    are left out.
+    A text that is null or has no letter is `und` with score 0, and so is every text
+    if the model knows no language.  Equal texts get equal answers; if two languages tie,
+    the first by name wins.  Long texts are read whole.  Other columns are left out, and
+    an empty table stays empty.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores = [], []
             for text, lettered in zip(texts(batch["text"]), batch["lettered"].to_pylist(), strict=True):
-                if not lettered:
+                if not lettered or not model.languages:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue

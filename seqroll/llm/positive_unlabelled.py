@@ -104,18 +104,19 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 def train_quality_model(positive: DataFrame, unlabelled: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
     """Fit on about `fit_rows` texts of each kind, or all if there are fewer, drawn by hash so that reruns agree.
 
-    Raises ValueError if either kind has no text.
+    If either kind has no text there is nothing to learn, and the model gives every text 0.5.
     """
     def measure(rows: DataFrame) -> np.ndarray:
         chance = F.xxhash64(F.lit("fit"), "doc_id") / F.lit(2.0 ** 64) + 0.5
         chosen = rows.where(chance <= fit_rows / max(rows.select("doc_id").count(), 1))
         found = document_features(chosen).toPandas()["features"]
-        if found.empty:
-            raise ValueError("both positive and unlabelled texts are needed")
         # In random order, since the fit takes every other row.
-        return np.random.default_rng(0).permutation(np.stack(found.to_list()))
+        return np.random.default_rng(0).permutation(np.array(found.to_list()))
 
     good, mixed = measure(positive), measure(unlabelled)
+    if not len(good) or not len(mixed):
+        n_features = len(text_features(b""))
+        return QualityModel(np.empty((n_features, 0)), np.zeros(n_features + 1, np.float32), 0.5)
     edges = np.quantile(np.concatenate([good, mixed]), np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
     p, u = _one_hot(good, edges), _one_hot(mixed, edges)
     # Half of the rows tell the kinds apart, the other half shows how far they overlap.
@@ -137,7 +138,8 @@ def document_features(docs: DataFrame) -> DataFrame:
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1, higher is better) for each row of `docs`.
 
-    A null text scores as an empty one.  Equal texts score equally.  Other columns are left out.
+    A null text scores as an empty one.  Equal texts score equally.  Long texts are read whole.  Other
+    columns are left out, and an empty table stays empty.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,8 +13,8 @@ import pytest
 from corpus_pipeline import drop_benchmark_passages, keep_one_of_each_cluster
 from seqroll.llm import near_duplicates as near
 from seqroll.llm.boilerplate import remove_shared_lines
-from seqroll.llm.contamination import find_benchmark_passages, near_passages
-from seqroll.llm.language import identify_language, train_language_model
+from seqroll.llm.contamination import find_benchmark_passages
+from seqroll.llm.language import PIECE_BYTES, identify_language, ngram_counts, train_language_model
 from seqroll.llm.mixing import mix_sources, mixed_documents
 from seqroll.llm.near_duplicates import near_duplicates
 from seqroll.llm.positive_unlabelled import score_quality, train_quality_model
@@ -125,8 +125,51 @@ def test_benchmark_passages(spark, docs, nothing):
     bench = spark.createDataFrame([(7, " ".join(words)), (8, "So, short"), (9, None)], "item_id long, text string")
     found = {r.doc_id: (r.n_hit, r.item_ids) for r in find_benchmark_passages(train, bench).collect()}
     assert found == {1: (11, ["7"]), 2: (0, []), 3: (0, []), 4: (2, ["8"]), 5: (15, ["7"])}
-    assert "7" in {r.item_id for r in near_passages(train, bench).collect()}
     assert find_benchmark_passages(nothing, bench).count() == 0
+    assert {r.n_hit for r in find_benchmark_passages(train, bench.limit(0)).collect()} == {0}
+
+
+def test_benchmark_passages_match_plain_search(spark):
+    rng = random.Random(8)
+    common = "the of and to in a is it".split()
+    items = {str(i): [rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(60)}" for _ in range(rng.choice([1, 4, 12, 25]))]
+             for i in range(25)}
+    texts = {}
+    for i in range(150):
+        words = rng.choices([*common, *(f"w{k}" for k in range(60))], k=rng.randrange(40))
+        for item in rng.choices(list(items.values()), k=rng.randrange(3)):
+            low = rng.randrange(len(item))
+            words += item[low:low + rng.randrange(5, 25)]
+        texts[i] = words
+    texts[150] = texts[151] = items["0"] * 3 + items["1"] + items["2"]
+    wanted = {}
+    for i, words in texts.items():
+        hit, found = set(), set()
+        for item_id, item in items.items():
+            size = min(10, len(item))
+            windows = {tuple(item[k:k + size]) for k in range(len(item) - size + 1)}
+            places = [k for k in range(len(words) - size + 1) if tuple(words[k:k + size]) in windows]
+            hit |= {k + j for k in places for j in range(size)}
+            found |= {item_id} if places else set()
+        wanted[i] = (len(words), len(hit), sorted(found))
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id string, text string")
+    found = find_benchmark_passages(docs.repartition(4), bench).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found} == wanted
+
+
+def test_edited_benchmark_passages_are_near_matches(spark):
+    words = sentence(9, 40).split()
+    # A word is changed, left out or added at least every nine words.
+    changed = [f"new{k}" if k % 9 == 4 else word for k, word in enumerate(words)]
+    shorter = [word for k, word in enumerate(words) if k % 9 != 4]
+    longer = [part for k, word in enumerate(words) for part in ([word, "more"] if k % 9 == 4 else [word])]
+    texts = [changed, shorter, longer, words, sorted(words), words[:6] + sentence(3).split()]
+    docs = spark.createDataFrame([(i, " ".join([*sentence(i + 50).split(), *text])) for i, text in enumerate(texts)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: (r.item_ids, r.near_ids) for r in find_benchmark_passages(
+        docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()}
+    assert found == {0: ([], ["7"]), 1: ([], ["7"]), 2: ([], ["7"]), 3: (["7"], []), 4: ([], []), 5: ([], [])}
 
 
 def test_shared_lines_go_from_every_site(spark, nothing):
@@ -228,8 +271,8 @@ def test_language_and_quality_models_generalise(spark, nothing):
     model = train_language_model(train)
     tried = spark.createDataFrame([(1, text["xx"]()), (2, text["yy"]()), (3, None), (4, "12 !")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in identify_language(tried, model).collect()} == {1: "xx", 2: "yy", 3: "und", 4: "und"}
-    with pytest.raises(ValueError):
-        train_language_model(nothing)
+    assert [r.lang_pred for r in identify_language(tried, train_language_model(nothing)).collect()] == ["und"] * 4
+    assert identify_language(nothing, model).count() == 0
 
     good = [(i, sentence(i)) for i in range(200)]
     mixed = [(i, sentence(i) if i % 2 else re.sub(" ", " ### ", sentence(i))) for i in range(200, 600)]
@@ -237,6 +280,15 @@ def test_language_and_quality_models_generalise(spark, nothing):
     quality = train_quality_model(*frame)
     scores = {r.doc_id: r.score for r in score_quality(frame[1], quality).collect()}
     assert np.mean([scores[i] for i in scores if i % 2]) > 0.7 > 0.4 > np.mean([scores[i] for i in scores if not i % 2])
+    assert {r.score for r in score_quality(tried, train_quality_model(nothing, nothing)).collect()} == {0.5}
+
+
+def test_characters_are_counted_across_pieces_and_in_any_script():
+    text = "Жя漢" * (PIECE_BYTES // 4)
+    whole = ngram_counts(text.encode())
+    assert whole.sum() == sum(len(text) - size + 1 for size in (2, 3, 4))
+    assert np.count_nonzero(whole) == 9 and (whole == ngram_counts(text.lower().encode())).all()
+    assert not ngram_counts(b"").any() and not ngram_counts("漢".encode()).any()
 
 
 def test_sources_that_fill_up_together_share_one_level(spark):
