@@ -24,23 +24,12 @@ def utc_day(ts) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
 
 
-def utc_date(ts) -> Column:
-    """The UTC calendar date of an instant."""
-    return F.to_date(F.timestamp_seconds(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY) * 86400)
-                     .cast("timestamp_ntz"))
-
-
 def ntz_minute(ts) -> Column:
     """Start of the minute of a wall time, as a TIMESTAMP_NTZ."""
     c = _col(ts)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.lit(0))
 
 
-def ntz_date(ts) -> Column:
-    """The calendar date of a wall time."""
-    return F.to_date(_col(ts))
-
-
 def seconds_between(later, earlier) -> Column:
     """Whole seconds from `earlier` to `later`, rounded down."""
     diff = F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))

@@ -55,9 +55,3 @@ def drop_seen_before(delta: DataFrame, earlier: DataFrame, uid: str = "event_id"
         keys = F.broadcast(keys)
     seen = earlier.select(uid).join(keys, uid, "left_semi").distinct()
     return delta.join(seen, uid, "left_anti")
-
-
-def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Collapse copies: rows equal in `key` are one row."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)

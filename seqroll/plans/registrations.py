@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import PySparkException
@@ -234,9 +234,9 @@ def source_variants(spark: SparkSession, folder: str) -> DataFrame:
     regs = E.valid(registration_rows(read_table(spark, folder, "store_events")))
     per_source = regs.groupBy("source").agg(F.count_distinct("id").alias("registrations"))
     normalized = per_source.withColumn("normalized", _normalize_source("source"))
-    shared = (normalized.groupBy("normalized").agg(F.count(F.lit(1)).alias("_spellings"))
-              .where(F.col("_spellings") > 1))
-    return normalized.join(shared, "normalized", "left_semi").select("normalized", "source", "registrations")
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
+    return (normalized.withColumn("_spellings", spellings).where(F.col("_spellings") > 1)
+            .select("normalized", "source", "registrations"))
 
 
 def first_sources(log: DataFrame) -> DataFrame:

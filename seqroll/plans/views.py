@@ -196,9 +196,8 @@ def approx_daily_active_users(spark: SparkSession, folder: str, rsd: float = 0.0
 def approx_top_viewers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """(rank, user_id, views): the k heaviest viewers over the whole log.
 
-    The per-user counts are exact and cheap: map-side partial counts bound
-    the shuffle by the number of users per task, and the top-k keeps k rows
-    per task, so the answer needs one scan and no sketch.
+    The counts are exact, since copies of a view must count once: every different
+    view is shuffled by its id.  The top-k then keeps k rows per task.
     """
     per_user = (count_views(read_table(spark, folder, "view_events"))
                 .groupBy("user_id").agg(F.sum("count").alias("views")))

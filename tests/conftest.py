@@ -13,7 +13,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine, so a local folder is shared by every task.
         folder = tempfile.mkdtemp(prefix="seqroll-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
