@@ -1,139 +1,124 @@
-"""Who is likely to unregister soon: a churn model trained on past lifecycles and views.
+"""Who is likely to unregister within a week: a churn model learned from earlier weeks of the same logs.
 
-For a cut-off time T, every user registered at T is a training example.
-Its label says whether the user unregistered within the following
-`horizon` days; its features describe the user as of T only:
-
-* days since registration, sign-up source
-* renames, email changes and newsletter subscriptions so far
-* views so far, active days, views in the last week, days since the last view
-
-A logistic regression (Spark ML, trained on executors) learns the label,
-and each user registered at the end of the log is scored with features as
-of that moment.  T defaults to `horizon` days before the end of the log, so
-every training label is fully observed.
+Every user registered at a moment is described by what was known then: how long
+ago they signed up, through which source, and their views of the last seven days.
+A logistic regression (Spark ML, trained on executors) learns from the users of the last few
+weeks, whose outcome is known, who leaves within seven days.  Nothing that is dated at the moment of
+scoring or later is used.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as _dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqroll.functions import payload as P
-from seqroll.functions.buckets import MICROS_PER_DAY, ntz_epoch_micros
-from seqroll.operators import lifecycle as L
+from seqroll.functions.buckets import MICROS_PER_DAY, ntz_epoch_micros, ntz_literal
 from seqroll.plans import events as E
-from seqroll.plans.registrations import registration_rows
+from seqroll.plans.users import HANDLED
+from seqroll.plans.views import counted
 from seqroll.sources.tables import read_table
 
-NUMERIC = ["tenure_days", "renames", "email_changes", "subscriptions", "views", "active_days",
-           "views_last_week", "days_since_view"]
-
-
-def timed_events(store_log: DataFrame) -> DataFrame:
-    """(id, event_type, user_id, t) for unique events with a valid user id; t in epoch micros."""
-    events = E.with_payload(E.unique_events(store_log, collapse_copies=False))
-    return (events.select("id", "event_type",
-                          P.user_id_value(F.col("_p.user_id")).cast("bigint").alias("user_id"),
-                          ntz_epoch_micros("created_at").alias("t"), "json_ok")
-            .where(F.col("json_ok") & F.col("user_id").isNotNull())
-            .drop("json_ok").distinct())
-
-
-def registered_at(lifecycle_events: DataFrame, t: int) -> DataFrame:
-    """(user_id, registered_t): users whose replay of events before t ends 'registered'."""
-    before = lifecycle_events.where(F.col("t") < F.lit(t))
-    state = L.public(L.fold(before.select("id", "kind", "user_id")))
-    first_reg = before.where(F.col("kind") == "R").groupBy("user_id").agg(F.min("t").alias("registered_t"))
-    return (state.where(F.col("status") == L.REGISTERED).select(F.col("id").alias("user_id"))
-            .join(first_reg, "user_id"))
-
-
-def features(users: DataFrame, timed: DataFrame, sources: DataFrame, views: DataFrame, t: int) -> DataFrame:
-    """Feature rows for `users` (user_id, registered_t) as of time t (epoch micros)."""
-    before = timed.where(F.col("t") < F.lit(t))
-    activity = before.groupBy("user_id").agg(
-        F.count(F.when(F.col("event_type") == E.RENAMED, 1)).alias("renames"),
-        F.count(F.when(F.col("event_type") == E.EMAIL_CHANGED, 1)).alias("email_changes"),
-        F.count(F.when(F.col("event_type") == "NewsletterSubscribed", 1)).alias("subscriptions"))
-    vt = F.unix_micros("event_time")
-    seen = views.where(vt < F.lit(t))
-    watching = seen.groupBy("user_id").agg(
-        F.count_distinct("event_id").alias("views"),
-        F.count_distinct(F.floor(vt / F.lit(MICROS_PER_DAY))).alias("active_days"),
-        F.count_distinct(F.when(vt >= F.lit(t - 7 * MICROS_PER_DAY), F.col("event_id"))).alias("views_last_week"),
-        F.max(vt).alias("_last_view"))
-    out = (users.join(sources, "user_id", "left").join(activity, "user_id", "left").join(watching, "user_id", "left")
-           .withColumn("tenure_days", (F.lit(t) - F.col("registered_t")) / F.lit(MICROS_PER_DAY))
-           .withColumn("days_since_view",
-                       F.coalesce((F.lit(t) - F.col("_last_view")) / F.lit(MICROS_PER_DAY), F.lit(60.0)))
-           .withColumn("source", F.coalesce(F.nullif(F.lower(F.trim(F.col("source"))), F.lit("")),
-                                             F.lit("(none)"))))
-    return out.fillna(0, subset=NUMERIC).select("user_id", "source", *[F.col(c).cast("double") for c in NUMERIC])
-
-
-def _model_pipeline() -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="source", outputCol="source_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["source_ix"], outputCols=["source_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=NUMERIC + ["source_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01),
-    ])
-
-
-@dataclass
-class RiskInputs:
-    """Everything the model reads, prepared once for training and scoring."""
-
-    timed: DataFrame        # unique events with a valid user id and a time
-    lifecycle: DataFrame    # the registration and unregistration rows of `timed`
-    sources: DataFrame      # (user_id, source) of the first valid registration
-    views: DataFrame        # countable views
-    end: int                # just after the last store event, epoch micros
-
-    @classmethod
-    def build(cls, store_log: DataFrame, view_log: DataFrame) -> "RiskInputs":
-        timed = timed_events(store_log).checkpoint(eager=True)
-        lifecycle = (timed.where(F.col("event_type").isin(E.REGISTERED, E.UNREGISTERED))
-                     .withColumn("kind", F.when(F.col("event_type") == E.REGISTERED, "R").otherwise("U")))
-        regs = E.valid(registration_rows(store_log)).where(F.col("user_id").isNotNull())
-        sources = (regs.groupBy(F.col("user_id").cast("bigint").alias("user_id"))
-                   .agg(F.min_by("source", "id").alias("source")))
-        views = view_log.where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
-        end = timed.agg(F.max("t")).first()[0]
-        return cls(timed, lifecycle, sources, views, (end or 0) + 1)
-
-
-def training_set(inputs: RiskInputs, cutoff: int, horizon_days: float) -> DataFrame:
-    """Users registered at `cutoff` with features as of it and label 'unregistered within the horizon'."""
-    users = registered_at(inputs.lifecycle, cutoff)
-    end = cutoff + int(horizon_days * MICROS_PER_DAY)
-    churned = (inputs.lifecycle.where((F.col("kind") == "U") & F.col("t").between(F.lit(cutoff), F.lit(end - 1)))
-               .select("user_id").distinct().withColumn("label", F.lit(1.0)))
-    return (features(users, inputs.timed, inputs.sources, inputs.views, cutoff)
-            .join(churned, "user_id", "left").fillna(0.0, subset=["label"]))
-
-
-def fit(inputs: RiskInputs, cutoff: int, horizon_days: float = 7.0):
-    """Train the churn model on users registered at `cutoff`."""
-    return _model_pipeline().fit(training_set(inputs, cutoff, horizon_days).checkpoint(eager=True))
-
-
-def score(model, inputs: RiskInputs, as_of: int) -> DataFrame:
-    """(user_id, score): probability of unregistering within the horizon, for users registered at `as_of`."""
-    users = registered_at(inputs.lifecycle, as_of)
-    rows = features(users, inputs.timed, inputs.sources, inputs.views, as_of).withColumn("label", F.lit(0.0))
-    return model.transform(rows).select("user_id", vector_to_array("probability")[1].alias("score"))
-
-
-def unregister_risk(spark: SparkSession, folder: str, horizon_days: float = 7.0) -> DataFrame:
+WEEK = 7 * MICROS_PER_DAY
+TRAINING_WEEKS = 4
+SOURCE_SLOTS = 64       # sources are free text, so they are hashed
+EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def timed_lifecycle(store_log: DataFrame) -> DataFrame:
+    """(id, registers, user_id, t, source) of valid registrations and unregistrations that name a user; t in epoch micros."""
+    events = E.with_payload(E.unique_events(store_log, HANDLED, collapse_copies=False)).where("json_ok")
+    return (events.select("id", (F.col("event_type") == E.REGISTERED).alias("registers"),
+                          P.user_id_value("_p.user_id").cast("bigint").alias("user_id"),
+                          ntz_epoch_micros("created_at").alias("t"), P.text_value("_p.source").alias("source"))
+            .where(F.col("user_id").isNotNull()).distinct())
+
+
+def memberships(lifecycle: DataFrame) -> DataFrame:
+    """(user_id, source, joined, left) of users who registered once; `left` is null for those who are still registered.
+
+    Users who registered again are in conflict and have no status.
+    """
+    joined = (lifecycle.where("registers").groupBy("user_id")
+              .agg(F.count("*").alias("_times"), F.min(F.struct("id", "t", "source")).alias("_first")).where("_times = 1")
+              .select("user_id", "_first.source", F.col("_first.t").alias("joined"), F.col("_first.id").alias("_joined_id")))
+    left = (lifecycle.where("not registers").select("user_id", "id", "t").join(joined.select("user_id", "_joined_id"), "user_id")
+            .where("id > _joined_id").groupBy("user_id").agg(F.min("t").alias("left")))
+    return joined.join(left, "user_id", "left").drop("_joined_id")
+
+
+def weekly_examples(members: DataFrame, views: DataFrame, as_of: int, weeks: int = TRAINING_WEEKS) -> DataFrame:
+    """(weeks_ago, user_id, days_registered, source, views_7d, label): users as they were 0 to `weeks` weeks before `as_of`.
+
+    `label` is 1 for users who left in the seven days that followed; for weeks_ago 0 it is not known yet, and 0.
+    The views of all weeks are counted in one pass.
+    """
+    moment = F.lit(as_of) - F.col("weeks_ago") * F.lit(WEEK)
+    there = (members.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(weeks)))).withColumn("_at", moment)
+             .where((F.col("joined") < F.col("_at")) & (F.col("left").isNull() | (F.col("left") >= F.col("_at")))))
+    within = F.col("event_time").between(F.timestamp_micros(F.lit(as_of - (weeks + 1) * WEEK)), F.timestamp_micros(F.lit(as_of - 1)))
+    seen = (counted(views).where(within)
+            .groupBy("user_id", F.expr(f"cast(({as_of - 1}L - unix_micros(event_time)) div {WEEK}L as int)").alias("weeks_ago"))
+            .agg(F.count_distinct("event_id").alias("views_7d")))
+    return there.join(seen, ["user_id", "weeks_ago"], "left").select(
+        "weeks_ago", "user_id", F.expr(f"cast((_at - joined) div {MICROS_PER_DAY}L as int)").alias("days_registered"), "source",
+        F.coalesce("views_7d", F.lit(0)).alias("views_7d"),
+        F.coalesce(F.col("left") < F.col("_at") + F.lit(WEEK), F.lit(False)).cast("double").alias("label"))
+
+
+def with_scores(examples: DataFrame) -> DataFrame:
+    """The examples of week 0 with `score`, learned from those of the earlier weeks; 0.5 where there are none."""
+    rows = examples.select("*", F.log1p("views_7d").alias("_views"), F.coalesce(F.lower(F.trim("source")), F.lit("")).alias("_source"))
+    past, now = rows.where("weeks_ago > 0"), rows.where("weeks_ago = 0")
+    if past.isEmpty():
+        return now.select(*examples.columns, F.lit(0.5).alias("score"))
+    model = Pipeline(stages=[
+        FeatureHasher(inputCols=["_source"], outputCol="_slots", numFeatures=SOURCE_SLOTS),
+        VectorAssembler(inputCols=["days_registered", "_views", "_slots"], outputCol="_features"),
+        LogisticRegression(featuresCol="_features", maxIter=50, regParam=0.001),
+    ]).fit(past)
+    scored = model.transform(now).withColumn("_p", vector_to_array("probability"))
+    # With no leaver in any week, the model knows a single outcome.
+    return scored.select(*examples.columns, F.coalesce(F.try_element_at("_p", F.lit(2)), F.lit(0.0)).alias("score"))
+
+
+def scores_as_of(store_log: DataFrame, views: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """(user_id, days_registered, source, views_7d, score) of each user registered just before `as_of`, in UTC."""
+    micros = (as_of - EPOCH) // _dt.timedelta(microseconds=1)
+    members = memberships(timed_lifecycle(store_log.where(F.col("created_at") < ntz_literal(as_of))))
+    # Every pass of the regression reads the examples, so they are computed once.
+    examples = weekly_examples(members, views, micros).checkpoint()
+    return with_scores(examples).select("user_id", "days_registered", "source", "views_7d", "score")
+
+
+def scores_and_outcomes(store_log: DataFrame, views: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+    """(user_id, days_registered, source, views_7d, left_7d, score): scores as of a UTC midnight beside what happened.
+
+    By default that is the last midnight at least seven days before the newest event.  An empty log has no rows.
+    """
+    if as_of is None:
+        newest = store_log.agg(F.max("created_at")).first()[0] or EPOCH + _dt.timedelta(days=7)
+        as_of = _dt.datetime.combine(newest - _dt.timedelta(days=7), _dt.time())
+    start = (as_of - EPOCH) // _dt.timedelta(microseconds=1)
+    left = (timed_lifecycle(store_log).where(~F.col("registers") & F.col("t").between(start, start + WEEK - 1))
+            .select("user_id").distinct().withColumn("left_7d", F.lit(True)))
+    return scores_as_of(store_log, views, as_of).join(left, "user_id", "left").select(
+        "user_id", "days_registered", "source", "views_7d", F.coalesce("left_7d", F.lit(False)).alias("left_7d"), "score")
+
+
+def unregister_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Last week's scores with their features and the actual outcome, to judge the model by."""
+    return scores_and_outcomes(read_table(spark, folder, "store_events"), read_table(spark, folder, "view_events"))
+
+
+def unregister_risk(spark: SparkSession, folder: str) -> DataFrame:
     """(user_id, score) for every user registered at the end of the store log."""
-    inputs = RiskInputs.build(read_table(spark, folder, "store_events"), read_table(spark, folder, "view_events"))
-    model = fit(inputs, inputs.end - int(horizon_days * MICROS_PER_DAY), horizon_days)
-    return score(model, inputs, inputs.end)
+    log = read_table(spark, folder, "store_events")
+    end = (log.agg(F.max("created_at")).first()[0] or EPOCH) + _dt.timedelta(microseconds=1)
+    return scores_as_of(log, read_table(spark, folder, "view_events"), end).select("user_id", "score")
