@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # run about 60 bytes a row in memory, so this keeps a broadcast near 12 MB.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Up to this many keys are looked up by value.
+LOOKUP_KEYS = 1000
+
 
 def first_occurrences(log: DataFrame, columns: Sequence[str], seq: str = "id", uid: str = "event_id",
                       keep: Column | None = None, collapse_copies: bool = True) -> DataFrame:
@@ -42,16 +45,22 @@ def first_occurrences(log: DataFrame, columns: Sequence[str], seq: str = "id", u
     return (survivors.distinct() if collapse_copies else survivors).select(*cols)
 
 
-def drop_seen_before(delta: DataFrame, earlier: DataFrame, uid: str = "event_id",
-                     delta_rows: int | None = None) -> DataFrame:
-    """Remove delta rows whose `uid` already occurs in `earlier` (lower sequence numbers).
+def stored_keys(rows: DataFrame, keys: DataFrame, key: str, n_keys: int | None = None) -> DataFrame:
+    """The values of `key` in `rows` that also occur in `keys`, which has at most `n_keys` rows; repeats stay.
 
-    Only the uuid column of `earlier` is read.  The delta's uuids are
-    broadcast to that scan when the caller knows the delta is small;
-    otherwise both sides are shuffled on the uuid.
+    Only that column of `rows` is read.  A few keys become literals of the scan's own filter: in files with
+    Bloom filters on the column, as `seqroll.sources.logs.compact` writes them, Spark then reads only the row groups that
+    hold one of them.  More keys are broadcast, and a number that is large or not known is joined by a shuffle.
     """
-    keys = delta.select(uid).distinct()
-    if delta_rows is not None and delta_rows <= BROADCAST_ROW_LIMIT:
+    keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if n_keys is not None and n_keys <= LOOKUP_KEYS:
+        return rows.select(key).where(F.col(key).isin([row[0] for row in keys.collect()]))
+    if n_keys is not None and n_keys <= BROADCAST_ROW_LIMIT:
         keys = F.broadcast(keys)
-    seen = earlier.select(uid).join(keys, uid, "left_semi").distinct()
-    return delta.join(seen, uid, "left_anti")
+    return rows.select(key).join(keys, key, "left_semi")
+
+
+def drop_seen_before(delta: DataFrame, earlier: DataFrame, uid: str = "event_id",
+                     delta_rows: int | None = None) -> DataFrame:
+    """Remove delta rows whose `uid` already occurs in `earlier` (lower sequence numbers); see `stored_keys`."""
+    return delta.join(stored_keys(earlier, delta, uid, delta_rows).distinct(), uid, "left_anti")

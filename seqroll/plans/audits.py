@@ -341,5 +341,5 @@ def sequence_range_scan(spark: SparkSession, folder: str, lo: int | None = None,
 
 
 def compact_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite the store log clustered by id into a new generation; returns its rows."""
-    return compact(read_table(spark, folder, "store_events"), "id", work_root(spark, "store_log"))
+    """Rewrite the store log clustered by id, with Bloom filters on its uuids; returns its rows."""
+    return compact(read_table(spark, folder, "store_events"), "id", work_root(spark, "store_log"), lookup="event_id")

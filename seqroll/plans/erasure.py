@@ -45,4 +45,5 @@ def erase_unregistered_users(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = read_table(spark, folder, "store_events")
     gone = user_status_projection(log).where(F.col("status") == UNREGISTERED).select(F.col("id").alias("user_id"))
-    return compact(erase_users(log, read_table(spark, folder, "stream_links"), gone), "id", work_root(spark, "erased_log"))
+    return compact(erase_users(log, read_table(spark, folder, "stream_links"), gone), "id", work_root(spark, "erased_log"),
+                   lookup="event_id")

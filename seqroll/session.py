@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipelines rely on: UTC wall clock for display, ANSI casts that
-# raise instead of silently truncating, adaptive execution for skewed keys.
+# raise instead of silently truncating, adaptive execution for skewed keys,
+# lookups of up to 1000 keys by Parquet's Bloom filters.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.parquet.pushdown.inFilterThreshold": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -17,13 +17,16 @@ from pyspark.sql.utils import AnalysisException
 
 from seqroll.functions.buckets import ntz_literal
 from seqroll.operators.checks import ConstraintViolation
-from seqroll.operators.dedupe import BROADCAST_ROW_LIMIT
+from seqroll.operators.dedupe import stored_keys
 from seqroll.operators.ranking import number_rows
 from seqroll.session import literal_rows
 
 # Rows per output file when a log is rewritten; about 100-200 MB of events.
 ROWS_PER_FILE = 1_000_000
 
+# A looked-up key makes Spark read one row group in 100,000 that does not hold it; this takes three bytes a row.
+FALSE_MATCHES = 0.00001
+
 
 def range_scan(log: DataFrame, lo: int, hi: int, seq: str = "id") -> DataFrame:
     """Rows with lo <= seq <= hi; both bounds are literals, so the filter reaches the Parquet scan."""
@@ -36,12 +39,18 @@ def cluster_by_sequence(log: DataFrame, seq: str, rows_per_file: int = ROWS_PER_
     return log.repartitionByRange(parts, F.col(seq)).sortWithinPartitions(seq)
 
 
-def compact(log: DataFrame, seq: str, path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(log: DataFrame, seq: str, path: str, rows_per_file: int = ROWS_PER_FILE, lookup: str | None = None) -> DataFrame:
     """Write the whole log clustered by its sequence to the new folder `path`; returns it read back.
 
+    The column `lookup` gets Bloom filters, so that a search for a few of its values skips row groups without them.
     Readers change over once the function returns; the old files are left to their owner.
     """
-    cluster_by_sequence(log, seq, rows_per_file).write.parquet(path)
+    writer = cluster_by_sequence(log, seq, rows_per_file).write
+    if lookup:
+        options = {f"enabled#{lookup}": True, f"expected.ndv#{lookup}": rows_per_file, f"fpp#{lookup}": FALSE_MATCHES,
+                   "max.bytes": 4 * rows_per_file, "adaptive.enabled": True}
+        writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in options.items()})
+    writer.parquet(path)
     return log.sparkSession.read.schema(log.schema).parquet(path)
 
 
@@ -86,10 +95,7 @@ class AppendLog:
 
 def _refuse_known_uuids(events: DataFrame, log: DataFrame) -> None:
     repeated = events.groupBy("event_id").count().where(F.col("count") > 1).take(1)
-    keys = events.select("event_id")
-    if events.count() <= BROADCAST_ROW_LIMIT:
-        keys = F.broadcast(keys)
-    clash = repeated or log.select("event_id").join(keys, "event_id", "left_semi").take(1)
+    clash = repeated or stored_keys(log, events, "event_id", events.count()).take(1)
     if clash:
         raise ConstraintViolation(f"publish: event_id already stored or repeated: {clash[0]}")
 
