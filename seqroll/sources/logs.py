@@ -47,8 +47,8 @@ def compact(log: DataFrame, seq: str, path: str, rows_per_file: int = ROWS_PER_F
     """
     writer = cluster_by_sequence(log, seq, rows_per_file).write
     if lookup:
-        options = {f"enabled#{lookup}": True, f"expected.ndv#{lookup}": rows_per_file, f"fpp#{lookup}": FALSE_MATCHES,
-                   "max.bytes": 4 * rows_per_file, "adaptive.enabled": True}
+        options = {f"enabled#{lookup}": True, f"fpp#{lookup}": FALSE_MATCHES, "max.bytes": 4 * rows_per_file,
+                   "adaptive.enabled": True}
         writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in options.items()})
     writer.parquet(path)
     return log.sparkSession.read.schema(log.schema).parquet(path)
