@@ -24,7 +24,7 @@ from seqroll.session import literal_rows
 # Rows per output file when a log is rewritten; about 100-200 MB of events.
 ROWS_PER_FILE = 1_000_000
 
-# A looked-up key makes Spark read one row group in 100,000 that does not hold it; this takes three bytes a row.
+# A looked-up key makes Spark read one row group in 100,000 that does not hold it; this takes four to eight bytes a row.
 FALSE_MATCHES = 0.00001
 
 
@@ -47,7 +47,7 @@ def compact(log: DataFrame, seq: str, path: str, rows_per_file: int = ROWS_PER_F
     """
     writer = cluster_by_sequence(log, seq, rows_per_file).write
     if lookup:
-        options = {f"enabled#{lookup}": True, f"fpp#{lookup}": FALSE_MATCHES, "max.bytes": 4 * rows_per_file,
+        options = {f"enabled#{lookup}": True, f"fpp#{lookup}": FALSE_MATCHES, "max.bytes": 8 * rows_per_file,
                    "adaptive.enabled": True}
         writer = writer.options(**{f"parquet.bloom.filter.{name}": value for name, value in options.items()})
     writer.parquet(path)
