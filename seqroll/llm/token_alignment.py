@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ from seqroll.sources.tables import table_path
 TABLE_PAIRS = 1 << 22
 # Tokens, or links between them, that a task gathers before it passes them on.
 TOKENS_AT_ONCE = 1 << 21
-ROWS_WRITTEN = 256
+# Tokens that are aligned together: texts up to this size in all share each numpy call, a longer one has its own.
+TOKENS_ALIGNED = 1 << 18
 # How byte-level vocabularies of this kind cut a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -110,34 +112,47 @@ def encode_documents(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 
 class Alignment:
-    """Where the A and B tokens of one text end, and so which of them are linked."""
+    """Where the A and B tokens of some texts end, and so which of them are linked.
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        self.a, self.b = a, b
+    The texts lie one after the other, `a` and `b` holding their tokens and `a_at` and `b_at` where those of each begin, with the
+    end of the last.  As both sides of a text have the same bytes, a text ends where tokens of both end, and no link crosses that.
+    """
+
+    def __init__(self, a: np.ndarray, b: np.ndarray, a_at: np.ndarray, b_at: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray):
+        self.a, self.b, self.a_at, self.b_at = a, b, a_at, b_at
         a_ends, b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
         ends = np.zeros(a_ends[-1] + 1 if len(a) else 0, np.int8)       # 1: an A token ends here, 2: a B token, 3: both
         ends[a_ends] = 1
         ends[b_ends] += 2
         self.a_last, self.b_last = ends[a_ends] == 3, ends[b_ends] == 3
         self.ends = ends[ends > 0]
+        self.n_a, self.n_b, self.n_groups = np.diff(a_at), np.diff(b_at), sums(self.a_last, a_at)
+        self.n_links = self.n_a + self.n_b - self.n_groups              # one lies before each end
 
     def pairs(self, a_size: int) -> np.ndarray:
-        """B id times `a_size` plus A id for each link; one lies before each end."""
+        """B id times `a_size` plus A id for each link, text after text."""
         a_ends, b_ends = self.ends & 1, self.ends >> 1
         a, b = (np.cumsum(x, dtype=np.int64) - x for x in (a_ends, b_ends))
         return self.b[b].astype(np.int64) * a_size + self.a[a]
 
-    def groups(self, names: list[str], a_size: int, b_size: int) -> str:
-        """The tokens by groups that cover the same bytes.
+    def groups(self, names: pa.Array, a_size: int, b_size: int) -> pa.Array:
+        """The tokens of each text by groups that cover the same bytes.
 
-        `names` holds all A ids followed by a comma, then by a bar, and all B ids followed by a comma, then by a semicolon.
+        `names` holds all A ids followed by a comma, then by a bar, and all B ids followed by a comma, by a semicolon and by nothing.
         """
         a_group, b_group = np.cumsum(self.a_last) - self.a_last, np.cumsum(self.b_last) - self.b_last
         a_until, b_until = (np.append(0, np.flatnonzero(last) + 1) for last in (self.a_last, self.b_last))
         order = np.empty(len(self.a) + len(self.b), np.int64)
         order[np.arange(len(self.a)) + b_until[a_group]] = self.a + a_size * self.a_last
         order[np.arange(len(self.b)) + a_until[b_group + 1]] = self.b + b_size * self.b_last + 2 * a_size
-        return "".join(map(names.__getitem__, order.tolist()))[:-1]
+        at = self.a_at + self.b_at
+        order[at[1:][self.n_a > 0] - 1] += b_size
+        return pc.binary_join(pa.LargeListArray.from_arrays(at, pc.take(names, pa.array(order))), "")
+
+
+def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of the values from each place in `at` to the next."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[at])
 
 
 class _Aligner:
@@ -147,10 +162,16 @@ class _Aligner:
         self.lengths = [np.array([len(token) for token in side]) for side in tokenizers.tokens()]
         self.a_size, self.b_size = map(len, self.lengths)
 
-    def __call__(self, batch: pa.RecordBatch) -> Iterator[Alignment]:
-        a, b = ((batch[side].values.to_numpy(), batch[side].offsets.to_numpy()) for side in "ab")
-        for k in range(batch.num_rows):
-            yield Alignment(*(ids[at[k]:at[k + 1]] for ids, at in (a, b)), *self.lengths)
+    def __call__(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+        """Parts of the batch of about TOKENS_ALIGNED tokens, one row at least, each with its alignment."""
+        (a, a_at), (b, b_at) = ((batch[side].values.to_numpy(), batch[side].offsets.to_numpy().astype(np.int64)) for side in "ab")
+        tokens, first = a_at + b_at, 0
+        while first < batch.num_rows:
+            until = max(first + 1, int(np.searchsorted(tokens, tokens[first] + TOKENS_ALIGNED, "right")) - 1)
+            a_part, b_part = a_at[first:until + 1], b_at[first:until + 1]
+            yield batch.slice(first, until - first), Alignment(
+                a[a_part[0]:a_part[-1]], b[b_part[0]:b_part[-1]], a_part - a_part[0], b_part - b_part[0], *self.lengths)
+            first = until
 
 
 class PairCounts:
@@ -171,15 +192,14 @@ class PairCounts:
         self.counts, in_order = counts, self.pairs.copy()
         self.pairs[places] = in_order
 
-    def look_up(self, pairs: np.ndarray) -> tuple[int, int]:
-        """How many of the pairs are the best of their B id, and the sum of all counts; other tables' pairs give 0."""
+    def look_up(self, found: Alignment) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, how many of its pairs are the best of their B id, and the sum of all counts; other tables' pairs give 0."""
         if not len(self.pairs):
-            return 0, 0
-        pairs, times = np.unique(pairs, return_counts=True)
+            return np.zeros_like(found.n_links), np.zeros_like(found.n_links)
+        pairs, at = found.pairs(self.a_size), np.append(0, np.cumsum(found.n_links))
         places = self.number(pairs)
         known = self.pairs[places] == pairs
-        places, times = places[known], times[known]
-        return int(times[self.best[places]].sum()), int(times @ self.counts[places])
+        return sums(self.best[places] & known, at), sums(self.counts[places] * known, at)
 
 
 def count_pairs(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
@@ -192,7 +212,7 @@ def count_pairs(tokens: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, parts, size = _Aligner(tokenizers), [], 0
         for batch in batches:
-            for found in align(batch):
+            for _, found in align(batch):
                 parts.append(found.pairs(align.a_size))
                 size += len(parts[-1])
                 if size > TOKENS_AT_ONCE:
@@ -255,10 +275,9 @@ def _add_counts(rows: DataFrame, table: PairCounts, tokenizers: TokenizerPair) -
     """`rows` with what the table holds of their pairs added to n_best and count_sum."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _Aligner(tokenizers)
-        for batch in batches:
-            found = np.array([table.look_up(x.pairs(align.a_size)) for x in align(batch)], np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("doc_id", "a", "b")} | {
-                c: batch[c].to_numpy() + found[:, k] for k, c in enumerate(("n_best", "count_sum"))})
+        for part, found in (x for batch in batches for x in align(batch)):
+            yield pa.RecordBatch.from_pydict({c: part[c] for c in ("doc_id", "a", "b")} | {
+                c: part[c].to_numpy() + more for c, more in zip(("n_best", "count_sum"), table.look_up(found), strict=True)})
 
     return rows.mapInArrow(add, rows.schema)
 
@@ -267,19 +286,14 @@ def _describe(rows: DataFrame, table: PairCounts, tokenizers: TokenizerPair) ->
     """The result of `align_documents`, with the counts of the last table added."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _Aligner(tokenizers)
-        names = [f"{i}{sign}" for size, signs in ((align.a_size, ",|"), (align.b_size, ",;")) for sign in signs for i in range(size)]
-        # The written groups take several times the room of the ids, so few rows at a time are passed on.
-        for batch in (batch.slice(k, ROWS_WRITTEN) for batch in batches for k in range(0, batch.num_rows, ROWS_WRITTEN)):
-            counts, written = [], []
-            for found in align(batch):
-                pairs = found.pairs(align.a_size)
-                counts.append((len(found.a), len(found.b), int(found.a_last.sum()), len(pairs), *table.look_up(pairs)))
-                written.append(found.groups(names, align.a_size, align.b_size))
-            counts = np.array(counts, np.int64).reshape(-1, len(COUNTS))
-            for k, column in enumerate(COUNTS[-2:], len(COUNTS) - 2):
-                counts[:, k] += batch[column].to_numpy()
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | {c: counts[:, k] for k, c in enumerate(COUNTS)}
-                                             | {"alignment": pa.array(written, pa.string())})
+        names = pa.array([f"{i}{sign}" for size, signs in ((align.a_size, ",|"), (align.b_size, (",", ";", "")))
+                          for sign in signs for i in range(size)])
+        for part, found in (x for batch in batches for x in align(batch)):
+            n_best, count_sum = table.look_up(found)
+            counts = (found.n_a, found.n_b, found.n_groups, found.n_links,
+                      part["n_best"].to_numpy() + n_best, part["count_sum"].to_numpy() + count_sum)
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"]} | dict(zip(COUNTS, counts, strict=True))
+                                             | {"alignment": found.groups(names, align.a_size, align.b_size)})
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(describe, f"doc_id {kind}, {', '.join(f'{c} long' for c in COUNTS)}, alignment string")

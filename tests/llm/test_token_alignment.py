@@ -5,12 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from seqroll.llm.perfect_hash import PerfectHash
-from seqroll.llm.token_alignment import COUNTS, TokenizerPair, align_documents, byte_vocabulary
+from seqroll.llm.token_alignment import COUNTS, TOKENS_ALIGNED, TokenizerPair, _Aligner, align_documents, byte_vocabulary
 
 SCHEMA = "doc_id long, text string, n_a string"
 
@@ -117,6 +118,17 @@ def test_an_empty_table_stays_empty_and_texts_without_tokens_give_zeros(spark, p
     assert tuple(row) == (None, 0, 0, 0, 0, 0, 0, "")
 
 
+def test_short_texts_are_aligned_together_and_a_long_one_alone(pair):
+    ids = [pair.vocabulary[b" a"]], [sentencepiece.SentencePieceProcessor(model_proto=pair.pieces).piece_to_id("▁a")]
+    sizes = [1, 0, 2] * 1000 + [TOKENS_ALIGNED] + [0, 3]
+    rows = pa.RecordBatch.from_pydict({side: pa.array([one * n for n in sizes], pa.list_(pa.int32()))
+                                       for side, one in zip("ab", ids, strict=True)})
+    parts = list(_Aligner(pair)(rows))
+    assert [part.num_rows for part, _ in parts] == [3000, 1, 2]
+    for counted in ("n_a", "n_b", "n_groups", "n_links"):
+        assert np.concatenate([getattr(found, counted) for _, found in parts]).tolist() == sizes
+
+
 def test_the_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 50_000))
     assert sorted(PerfectHash(keys)(keys)) == list(range(len(keys)))
